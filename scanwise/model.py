@@ -127,6 +127,10 @@ class AuditPolicy:
 
 DEFAULT_POLICY = AuditPolicy()
 
-# Audit date and window used by the dated reports: the 30 days before it, both ends included.
+# Audit date and the dated window of the recent-history reports: run dates from
+# 2026-05-31 through 2026-07-01, both ends included (the window starts WINDOW_DAYS
+# days before the audit date).
 AUDIT_DATE = dt.date(2026, 7, 1)
-WINDOW_DAYS = 30
+WINDOW_DAYS = 31
+# Trailing window of the day-by-day readiness report: as_of minus 30 days to as_of.
+ROLLING_WINDOW_DAYS = 30

@@ -42,7 +42,8 @@ def eligible_tables(catalog: DataFrame, policy: AuditPolicy = DEFAULT_POLICY) ->
 def recent_history(
     history: DataFrame, as_of: dt.date = AUDIT_DATE, days: int = WINDOW_DAYS
 ) -> DataFrame:
-    """Log rows that ran in the `days` days before `as_of`, both ends included.
+    """Log rows with run_date from `days` days before `as_of` through `as_of`, both
+    ends included (by default 2026-05-31 through 2026-07-01).
 
     `as_of` is always given, never read from the clock. Rows with a NULL or future
     run_date are dropped. The range predicate is pushed to the scan and prunes

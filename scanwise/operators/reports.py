@@ -33,6 +33,7 @@ from scanwise.model import (
     NEEDS_COORDINATION,
     NO_HISTORY,
     REPORT_COLUMNS,
+    ROLLING_WINDOW_DAYS,
     SAFE,
     WINDOW_DAYS,
     AuditPolicy,
@@ -320,7 +321,7 @@ def rolling_readiness(
     history: DataFrame,
     last_day: dt.date = AUDIT_DATE,
     n_days: int = 30,
-    window_days: int = WINDOW_DAYS,
+    window_days: int = ROLLING_WINDOW_DAYS,
     policy: AuditPolicy = DEFAULT_POLICY,
 ) -> DataFrame:
     """For each eligible table and each of the n_days days ending last_day, its class
