@@ -18,6 +18,14 @@ from scanwise.operators import audit, quality, reports, storage, usage
 from scanwise.plans.workspace import run_dir
 from scanwise.sources import files
 from scanwise.sources.files import read_catalog, read_history, read_log, read_scenarios, read_storage
+from scanwise.streaming.incremental import (
+    StreamState,
+    accumulate_counters,
+    audit_from_counters,
+    ingest_deduplicated,
+    read_counters,
+    read_ingested,
+)
 
 CUSTOM_POLICY = AuditPolicy(size_threshold_gb=50.0, price_per_tb=5.0)
 
@@ -241,4 +249,53 @@ def history_csv_ingest(spark: SparkSession, csv_path: str) -> DataFrame:
     return files.read_history_csv(spark, csv_path)
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {"dt", "F"}]
+
+
+# ---------------------------------------------------------------- streams
+
+
+def incremental_audit(
+    spark: SparkSession,
+    folder: str,
+    log_dir: str,
+    state_root: str,
+    window: tuple[dt.date, dt.date] | None = None,
+    policy: AuditPolicy = DEFAULT_POLICY,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Consume the log files that have arrived in `log_dir`, then rebuild the report.
+
+    Call it again whenever new files have arrived: the stream resumes from its
+    checkpoint under `state_root`, and the counters already written are reused.
+    `window` (first, last run date) gives the report of a date window instead of
+    the whole log.
+    """
+    state = StreamState(state_root)
+    accumulate_counters(spark, log_dir, state, max_files_per_trigger=max_files_per_trigger)
+    return audit_from_counters(read_catalog(spark, folder), read_counters(spark, state), policy, window)
+
+
+def incremental_recent_audit(
+    spark: SparkSession, folder: str, log_dir: str, state_root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """The incremental report over the window ending at the audit date."""
+    window = (AUDIT_DATE - dt.timedelta(days=WINDOW_DAYS), AUDIT_DATE)
+    return incremental_audit(spark, folder, log_dir, state_root, window, max_files_per_trigger=max_files_per_trigger)
+
+
+def stream_table_day_counters(
+    spark: SparkSession, log_dir: str, state_root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Per-table, per-day counters maintained from the arriving log files."""
+    state = StreamState(state_root)
+    accumulate_counters(spark, log_dir, state, max_files_per_trigger=max_files_per_trigger)
+    return read_counters(spark, state)
+
+
+def history_dedup_ingest(
+    spark: SparkSession, log_dir: str, state_root: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Ingest arriving log files into a table that holds each delivered row once."""
+    state = StreamState(state_root)
+    ingest_deduplicated(spark, log_dir, state, max_files_per_trigger=max_files_per_trigger)
+    return read_ingested(spark, state)

@@ -90,6 +90,8 @@ def _csv_reader(spark: SparkSession, schema: StructType):
         .option("dateFormat", DATE_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
 
 
@@ -122,7 +124,8 @@ def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _export_value(c: Column, data_type) -> Column:
-    # Booleans are exchanged as True/False.
+    # Booleans are exchanged as True/False; leading and trailing white space in
+    # strings is part of the value and is kept.
     if isinstance(data_type, BooleanType):
         return F.when(c, F.lit("True")).when(~c, F.lit("False"))
     return c
@@ -139,6 +142,8 @@ def _csv_writer(df: DataFrame, mode: str = "overwrite"):
         .option("dateFormat", DATE_FORMAT)
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("timeZone", "UTC")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
     )
 
 
