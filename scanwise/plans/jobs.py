@@ -16,7 +16,7 @@ from scanwise.functions.ordering import number_in_place
 from scanwise.model import AUDIT_DATE, DEFAULT_POLICY, REPORT_COLUMNS, WINDOW_DAYS, AuditPolicy
 from scanwise.operators import audit, quality, reports, storage, usage
 from scanwise.plans.workspace import run_dir
-from scanwise.sources import files
+from scanwise.sources import files, synthetic
 from scanwise.sources.files import read_catalog, read_history, read_log, read_scenarios, read_storage
 from scanwise.streaming.incremental import (
     StreamState,
@@ -207,6 +207,11 @@ def table_user_counts(spark: SparkSession, folder: str) -> DataFrame:
     return usage.table_user_counts(read_history(spark, folder))
 
 
+def synthetic_history(spark: SparkSession, folder: str) -> DataFrame:
+    """A made-up query log for the stored catalog, drawn from the generator's distributions."""
+    return synthetic.synthetic_history(read_catalog(spark, folder))
+
+
 # ---------------------------------------------------------------- files
 
 

@@ -1,0 +1,174 @@
+"""The generators: exact agreement with a plain-Python recomputation of every draw,
+independence from partitioning, and the distributions they promise."""
+
+from __future__ import annotations
+
+import datetime as dt
+import hashlib
+import math
+
+import pytest
+from pyspark.sql import functions as F
+
+from scanwise.model import AUDIT_DATE, KEY
+from scanwise.operators import reports
+from scanwise.sources import synthetic as syn
+
+
+def draw(seed, field, *identity):
+    text = ":".join([str(seed), field, *[str(x) for x in identity]])
+    return (int(hashlib.md5(text.encode()).hexdigest()[:8], 16) + 0.5) / 2**32
+
+
+def whole(u, lo, hi):
+    return lo + math.floor(u * (hi - lo + 1))
+
+
+def between(u, lo, hi):
+    return lo + u * (hi - lo)
+
+
+def expected_catalog_row(i, seed=7, as_of=AUDIT_DATE):
+    def u(field):
+        return draw(seed, field, i)
+
+    normal = math.sqrt(-2.0 * math.log(u("size_a"))) * math.cos(2 * math.pi * u("size_b"))
+    size = min(math.floor(math.exp(syn.SIZE_MU + syn.SIZE_SIGMA * normal) * 100 + 0.5) / 100, syn.SIZE_CAP_GB)
+    partitioned = u("partitioned") < syn.PARTITIONED_SHARE
+    return {
+        "project_id": syn.PROJECT,
+        "dataset_id": syn.DATASETS[whole(u("dataset"), 1, 5) - 1],
+        "table_id": "%s_%s_%06d"
+        % (
+            syn.SUBJECTS[whole(u("subject"), 1, len(syn.SUBJECTS)) - 1],
+            syn.STAGES[whole(u("stage"), 1, len(syn.STAGES)) - 1],
+            i,
+        ),
+        "is_partitioned": partitioned,
+        "partition_column": syn.PARTITION_COLUMNS[whole(u("partition_column"), 1, 3) - 1] if partitioned else "",
+        "size_gb": size,
+        "row_count": math.floor(size * between(u("rows_per_gb"), *syn.ROWS_PER_GB)),
+        "require_partition_filter": partitioned and u("governed") < syn.GOVERNED_SHARE,
+        "created_date": as_of - dt.timedelta(days=whole(u("created"), 60, 900)),
+        "last_modified_date": as_of - dt.timedelta(days=whole(u("modified"), 0, 30)),
+    }
+
+
+def expected_history(row, seed=7, as_of=AUDIT_DATE, days=30, users=syn.DEFAULT_USERS):
+    ident = [row[k] for k in KEY]
+    if row["is_partitioned"] and not row["require_partition_filter"]:
+        n = math.floor(row["size_gb"] * between(draw(seed, "queries", *ident), *syn.QUERIES_PER_GB))
+        n = min(max(n, 1), syn.MAX_QUERIES_PER_TABLE)
+    else:
+        n = whole(draw(seed, "queries_other", *ident), 0, syn.MAX_QUERIES_OTHER)
+    careful = draw(seed, "careful", *ident) < syn.CAREFUL_SHARE
+    rate = between(draw(seed, "rate", *ident), *(syn.CAREFUL_RATE if careful else syn.CARELESS_RATE))
+    out = []
+    for q in range(1, n + 1):
+        def u(field):
+            return draw(seed, field, *ident, q)
+
+        filtered = u("filtered") > rate
+        share = between(u("scan"), *(syn.FILTERED_SCAN if filtered else syn.UNFILTERED_SCAN))
+        out.append(
+            (
+                "job:%s:%s:%s:%04d" % (*ident, q),
+                *ident,
+                as_of - dt.timedelta(days=whole(u("run_date"), 0, days)),
+                math.floor(row["size_gb"] * 1e9 * share),
+                filtered,
+                "user%03d@example.com" % whole(u("user"), 0, users - 1),
+            )
+        )
+    return out
+
+
+def test_catalog_matches_plain_python(spark):
+    got = {r["table_id"]: r.asDict() for r in syn.synthetic_catalog(spark, 60).collect()}
+    want = [expected_catalog_row(i) for i in range(1, 61)]
+    assert len(got) == 60
+    for row in want:
+        actual = got[row["table_id"]]
+        for name, value in row.items():
+            if name == "size_gb":
+                assert actual[name] == pytest.approx(value, abs=1e-9), (row["table_id"], name)
+            elif name == "row_count":
+                assert abs(actual[name] - value) <= 1, (row["table_id"], name)
+            else:
+                assert actual[name] == value, (row["table_id"], name)
+
+
+def test_history_matches_plain_python(spark):
+    catalog = syn.synthetic_catalog(spark, 40)
+    want = []
+    for row in catalog.collect():
+        want += expected_history(row.asDict())
+    got = [tuple(r) for r in syn.synthetic_history(catalog).collect()]
+    assert len(got) == len(want)
+    by_id = {r[0]: r for r in got}
+    for row in want:
+        actual = by_id[row[0]]
+        assert actual[:5] == row[:5]
+        assert abs(actual[5] - row[5]) <= 1
+        assert actual[6:] == row[6:]
+
+
+def test_output_does_not_depend_on_partitioning(spark):
+    one = syn.synthetic_catalog(spark, 500, num_partitions=1)
+    many = syn.synthetic_catalog(spark, 500, num_partitions=13)
+    assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+    h_one = syn.synthetic_history(one)
+    h_many = syn.synthetic_history(many.repartition(7, "dataset_id"))
+    assert h_one.exceptAll(h_many).count() == 0 and h_many.exceptAll(h_one).count() == 0
+
+
+def test_distributions_hold(spark):
+    catalog = syn.synthetic_catalog(spark, 4000).cache()
+    stats = catalog.agg(
+        F.avg(F.col("is_partitioned").cast("double")).alias("partitioned"),
+        F.avg(F.when(F.col("is_partitioned"), F.col("require_partition_filter").cast("double"))).alias("governed"),
+        F.min("size_gb").alias("lo"),
+        F.max("size_gb").alias("hi"),
+        F.avg(F.log(F.greatest("size_gb", F.lit(0.005)))).alias("log_mean"),
+        F.count_if(~F.col("is_partitioned") & F.col("require_partition_filter")).alias("governed_unpartitioned"),
+        F.count_if(F.col("is_partitioned") & (F.col("partition_column") == "")).alias("partitioned_no_column"),
+        F.countDistinct("dataset_id").alias("datasets"),
+        F.min(F.datediff(F.lit(AUDIT_DATE), "created_date")).alias("created_lo"),
+        F.max(F.datediff(F.lit(AUDIT_DATE), "created_date")).alias("created_hi"),
+        F.min(F.datediff(F.lit(AUDIT_DATE), "last_modified_date")).alias("modified_lo"),
+        F.max(F.datediff(F.lit(AUDIT_DATE), "last_modified_date")).alias("modified_hi"),
+    ).first()
+    assert 0.62 < stats.partitioned < 0.68
+    assert 0.17 < stats.governed < 0.23
+    assert stats.lo >= 0.0 and stats.hi <= syn.SIZE_CAP_GB
+    assert 1.85 < stats.log_mean < 2.15
+    assert stats.governed_unpartitioned == 0 and stats.partitioned_no_column == 0
+    assert stats.datasets == 5
+    assert (stats.created_lo, stats.created_hi) == (60, 900)
+    assert (stats.modified_lo, stats.modified_hi) == (0, 30)
+
+    history = syn.synthetic_history(catalog)
+    per_table = history.groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("run_date").alias("first"),
+        F.max("run_date").alias("last"),
+    )
+    busy = catalog.where(F.col("is_partitioned") & ~F.col("require_partition_filter"))
+    counted = busy.join(per_table, KEY, "left")
+    # Every partitioned, ungoverned table gets 1..300 queries.
+    assert counted.where(F.col("n").isNull() | (F.col("n") < 1) | (F.col("n") > 300)).count() == 0
+    others = catalog.join(busy, KEY, "left_anti").join(per_table, KEY, "inner")
+    assert others.where(F.col("n") > syn.MAX_QUERIES_OTHER).count() == 0
+    span = per_table.agg(F.min("first"), F.max("last")).first()
+    assert span[0] >= AUDIT_DATE - dt.timedelta(days=30) and span[1] <= AUDIT_DATE
+    assert history.select("query_id").distinct().count() == history.count()
+    catalog.unpersist()
+
+
+def test_generated_data_feeds_the_audit(spark):
+    catalog = syn.synthetic_catalog(spark, 300)
+    summary = reports.audit_summary(catalog, syn.synthetic_history(catalog)).first()
+    assert summary.eligible_tables > 0
+    assert summary.safe_tables + summary.needs_coordination_tables + summary.no_recent_history_tables == summary.eligible_tables
+    # Every eligible table receives at least one query.
+    assert summary.no_recent_history_tables == 0
