@@ -365,32 +365,50 @@ def rolling_readiness(
 
 
 def scenario_sweep(
-    catalog: DataFrame, history: DataFrame, scenarios: DataFrame, policy: AuditPolicy = DEFAULT_POLICY
+    catalog: DataFrame,
+    history: DataFrame,
+    scenarios: DataFrame,
+    policy: AuditPolicy = DEFAULT_POLICY,
+    max_broadcast: int = MAX_BROADCAST_SCENARIOS,
 ) -> DataFrame:
     """The audit summary for every what-if policy (threshold, price) in one pass.
 
     The log is aggregated once; each catalog row that is partitioned and ungoverned
-    gets its class (which no threshold or price changes) and unfiltered bytes. The
-    scenario grid is then joined on size_gb >= threshold: broadcast when its row count
-    is within MAX_BROADCAST_SCENARIOS, so each task expands its rows against the grid
-    and aggregates them on the spot; above that the same join runs without the hint
-    and Spark plans it from sizes. Scenarios without an eligible table keep zeros.
+    gets its class (which no threshold or price changes) and unfiltered bytes. Each
+    row is then matched to the scenarios whose threshold it reaches and aggregated per
+    scenario on the spot. The grid is only ever broadcast in pieces of at most
+    `max_broadcast` rows: a grid within the bound is broadcast whole; a larger grid
+    is numbered in parallel and cut into consecutive pieces of that size, each
+    broadcast on its own, so no piece grows with the grid and no cartesian product
+    is planned. Scenarios without an eligible table keep zeros.
     """
     candidates = report_from_stats(
         catalog, counters(history, KEY), AuditPolicy(float("-inf"), policy.price_per_tb, policy.safe_max_pct, policy.pruning_factor)
     ).select("size_gb", "risk_class", "unfiltered_bytes")
     grid = scenarios.select("scenario_id", "size_threshold_gb", "price_per_tb")
     n = grid.count()
-    right = F.broadcast(grid) if n <= MAX_BROADCAST_SCENARIOS else grid
-    pairs = candidates.join(right, F.col("size_gb") >= F.col("size_threshold_gb"), "inner")
+    if n <= max_broadcast:
+        pieces = [grid]
+    else:
+        numbered = number_in_order(grid, [F.col("scenario_id").asc_nulls_first()], "_pos")
+        piece = F.floor((F.col("_pos") - F.lit(1)) / F.lit(max_broadcast))
+        pieces = [numbered.where(piece == i).drop("_pos") for i in range((n + max_broadcast - 1) // max_broadcast)]
     cents = savings_cents("unfiltered_bytes", F.col("price_per_tb"), policy.pruning_factor)
-    per_scenario = pairs.groupBy("scenario_id").agg(
-        F.count(F.lit(1)).alias("eligible_tables"),
-        _count_class(SAFE).alias("safe_tables"),
-        _count_class(NEEDS_COORDINATION).alias("needs_coordination_tables"),
-        _count_class(NO_HISTORY).alias("no_recent_history_tables"),
-        F.coalesce(F.sum(F.when(F.col("risk_class") == SAFE, cents)), F.lit(0)).alias("_cents"),
-    )
+    per_piece = []
+    for part in pieces:
+        pairs = candidates.join(F.broadcast(part), F.col("size_gb") >= F.col("size_threshold_gb"), "inner")
+        per_piece.append(
+            pairs.groupBy("scenario_id").agg(
+                F.count(F.lit(1)).alias("eligible_tables"),
+                _count_class(SAFE).alias("safe_tables"),
+                _count_class(NEEDS_COORDINATION).alias("needs_coordination_tables"),
+                _count_class(NO_HISTORY).alias("no_recent_history_tables"),
+                F.coalesce(F.sum(F.when(F.col("risk_class") == SAFE, cents)), F.lit(0)).alias("_cents"),
+            )
+        )
+    per_scenario = per_piece[0]
+    for more in per_piece[1:]:
+        per_scenario = per_scenario.unionByName(more)
     out = grid.select("scenario_id").join(per_scenario, "scenario_id", "left")
     return out.select(
         "scenario_id",
