@@ -327,35 +327,54 @@ def rolling_readiness(
     """For each eligible table and each of the n_days days ending last_day, its class
     over the trailing window [day - window_days, day].
 
-    The log is first reduced to per-table, per-day counters; each counter is then
-    spread to the (at most n_days) report days whose window contains it and summed.
-    Every table and day appears, empty windows as no_recent_history.
+    The log is first reduced to per-table, per-day counters over the dates any window
+    touches. Those counters and the (table, report day) grid are put side by side and
+    summed by a range window per table over the preceding window_days days, so each
+    table's window sees at most n_days + window_days counter rows plus n_days grid
+    rows however hot the table is. Every table and day appears, empty windows as
+    no_recent_history. Log rows with a NULL KEY part can match no table and are left
+    out before the window, which would otherwise group NULLs together.
     """
     first_day = last_day - dt.timedelta(days=n_days - 1)
     lo = first_day - dt.timedelta(days=window_days)
-    daily = counters(history.where(F.col("run_date").between(F.lit(lo), F.lit(last_day))), KEY + ["run_date"])
-    spread = daily.select(
+    in_range = history.where(
+        F.col("run_date").between(F.lit(lo), F.lit(last_day))
+        & F.col("project_id").isNotNull()
+        & F.col("dataset_id").isNotNull()
+        & F.col("table_id").isNotNull()
+    )
+    daily = counters(in_range, KEY + ["run_date"]).select(
         *KEY,
-        F.explode(
-            F.sequence(
-                F.greatest(F.col("run_date"), F.lit(first_day)),
-                F.least(F.date_add(F.col("run_date"), window_days), F.lit(last_day)),
-            )
-        ).alias("as_of"),
+        F.col("run_date").alias("day"),
         "total_queries",
         "unfiltered_queries",
-    )
-    windows = spread.groupBy(*KEY, "as_of").agg(
-        F.sum("total_queries").cast("long").alias("total_queries"),
-        F.sum("unfiltered_queries").cast("long").alias("unfiltered_queries"),
+        F.lit(False).alias("_report_day"),
     )
     days = F.sequence(F.lit(first_day), F.lit(last_day))
-    grid = eligible_tables(catalog, policy).select(*KEY).distinct().select(*KEY, F.explode(days).alias("as_of"))
-    joined = grid.join(windows, KEY + ["as_of"], "left").na.fill(0, ["total_queries", "unfiltered_queries"])
-    return joined.select(
+    grid = eligible_tables(catalog, policy).select(*KEY).distinct().select(
         *KEY,
-        "as_of",
-        "total_queries",
+        F.explode(days).alias("day"),
+        F.lit(0).cast("long").alias("total_queries"),
+        F.lit(0).cast("long").alias("unfiltered_queries"),
+        F.lit(True).alias("_report_day"),
+    )
+    trailing = (
+        Window.partitionBy(*KEY)
+        .orderBy(F.unix_date(F.col("day")))
+        .rangeBetween(-window_days, Window.currentRow)
+    )
+    summed = grid.unionByName(daily).select(
+        *KEY,
+        "day",
+        "_report_day",
+        F.sum("total_queries").over(trailing).alias("total_queries"),
+        F.sum("unfiltered_queries").over(trailing).alias("unfiltered_queries"),
+    )
+    out = summed.where(F.col("_report_day"))
+    return out.select(
+        *KEY,
+        F.col("day").alias("as_of"),
+        F.col("total_queries").cast("long").alias("total_queries"),
         pct_rounded("unfiltered_queries", "total_queries").alias("pct_unfiltered"),
         risk_class("total_queries", "unfiltered_queries", policy.safe_max_pct).alias("risk_class"),
     )

@@ -140,29 +140,78 @@ def audit_from_counters(
     return prioritize(report).select(*REPORT_COLUMNS)
 
 
+def _ingested_schema() -> str:
+    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in LOG_SCHEMA.fields)
+    return f"{cols}, run_month int, batch_id bigint"
+
+
+def _run_month(run_date: str = "run_date"):
+    """yyyymm of the run date (0 when it is NULL): the ingested table's top partition column."""
+    return F.coalesce((F.year(run_date) * 100 + F.month(run_date)).cast("int"), F.lit(0))
+
+
+def _read_rows(spark: SparkSession, state: StreamState) -> DataFrame | None:
+    """The rows written so far (partition columns run_month and batch_id), or None."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(state.rows)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return None
+    return spark.read.schema(_ingested_schema()).parquet(state.rows)
+
+
 def ingest_deduplicated(
     spark: SparkSession,
     log_dir: str,
     state: StreamState,
-    redelivery_window: str = "30 days",
     file_format: str = "parquet",
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Append the log to a Parquet table holding each delivered row once.
-
-    A row is identified by query_id and KEY (a job that read several tables keeps a
-    row per table). Re-delivered copies carry the original exported_at, so
-    deduplicating within a watermark on exported_at drops them for as long as
-    `redelivery_window`, and the state store forgets identities older than that
-    instead of growing with the whole log. The file sink commits each batch once,
-    so restarts and replayed batches add nothing.
+    """Append the log to a Parquet table that holds each delivered row once.
+
+    A row is identified by query_id and KEY, NULL equal to NULL (a job that read
+    several tables keeps a row per table); copies agree in every column, run_date
+    included. Each micro-batch is deduplicated, then anti-joined with the rows of
+    all earlier batches, and what is new is written under
+    run_month=<yyyymm>/batch_id=<n>.
+
+    * Copies may arrive any time later, in any order: nothing is judged late, and no
+      state store grows with the log; the written table is the only state.
+    * The anti-join also matches on the run month, the table's top partition column.
+      The batch's distinct months (bounded by the calendar, not by the data) are
+      read first and become a partition filter, so only those months are scanned.
+    * A batch run again after a failure sees the same files, compares against the
+      same earlier batches (batch_id < n) and replaces only its own partitions
+      (dynamic partition overwrite), so restarts and replays add nothing.
+    * Before writing, a batch is range-partitioned by month and query_id, so each
+      task writes about one file and no month lands whole in one task.
     """
-    stream = log_stream(spark, log_dir, file_format, max_files_per_trigger)
-    unique = stream.withWatermark("exported_at", redelivery_window).dropDuplicatesWithinWatermark(IDENTITY)
+    rows_root = state.rows
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(IDENTITY).withColumn("run_month", _run_month())
+        earlier = _read_rows(spark, state)
+        if earlier is not None:
+            months = [r[0] for r in batch.select(_run_month().alias("m")).distinct().collect()]
+            earlier = earlier.where(
+                (F.col("batch_id") < F.lit(batch_id)) & F.col("run_month").isin(months)
+            ).select(*IDENTITY, "run_month")
+            cond = fresh["run_month"] == earlier["run_month"]
+            for c in IDENTITY:
+                cond = cond & fresh[c].eqNullSafe(earlier[c])
+            fresh = fresh.join(earlier, cond, "left_anti")
+        (
+            fresh.repartitionByRange(int(width), "run_month", "query_id")
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("run_month", "batch_id")
+            .parquet(rows_root)
+        )
+
     query = (
-        unique.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", state.rows)
+        log_stream(spark, log_dir, file_format, max_files_per_trigger)
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", state.checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -171,5 +220,8 @@ def ingest_deduplicated(
 
 
 def read_ingested(spark: SparkSession, state: StreamState) -> DataFrame:
-    """The deduplicated log as committed by the file sink."""
-    return spark.read.schema(LOG_SCHEMA).parquet(state.rows)
+    """The deduplicated log as written, in the nine log columns."""
+    rows = _read_rows(spark, state)
+    if rows is None:
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return rows.select(*[f.name for f in LOG_SCHEMA.fields])

@@ -101,6 +101,19 @@ def test_dedup_ingest_holds_each_row_once_despite_redelivery(spark, tables, scra
     assert ingested.select(*identity).exceptAll(log.select(*identity).distinct()).count() == 0
 
 
+def test_dedup_ingest_keeps_old_rows_that_arrive_after_new_ones(spark, tables, scratch):
+    _, log = tables
+    arrivals, state = f"{scratch}/arrivals", f"{scratch}/state"
+    for lo, hi in reversed(waves(log)):
+        deliver(log, arrivals, lo, hi)
+        jobs.history_dedup_ingest(spark, arrivals, state, max_files_per_trigger=1)
+    for lo, hi in waves(log)[1:]:
+        deliver(log, arrivals, lo, hi)
+    ingested = jobs.history_dedup_ingest(spark, arrivals, state, max_files_per_trigger=1)
+    assert ingested.exceptAll(log.distinct()).count() == 0
+    assert log.distinct().exceptAll(ingested).count() == 0
+
+
 def test_stream_counters_equal_batch_counters(spark, tables, scratch):
     _, log = tables
     arrivals, state = f"{scratch}/arrivals", f"{scratch}/state"
