@@ -182,11 +182,11 @@ def ingest_deduplicated(
     * A batch run again after a failure sees the same files, compares against the
       same earlier batches (batch_id < n) and replaces only its own partitions
       (dynamic partition overwrite), so restarts and replays add nothing.
-    * Before writing, a batch is range-partitioned by month and query_id, so each
-      task writes about one file and no month lands whole in one task.
+    * Before writing, a batch is rebalanced on the month: adaptive execution splits a
+      month too large for one task and merges small ones, so there are few files and
+      no month lands whole in one task, without a sampling pass over the batch.
     """
     rows_root = state.rows
-    width = spark.conf.get("spark.sql.shuffle.partitions")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(IDENTITY).withColumn("run_month", _run_month())
@@ -201,7 +201,7 @@ def ingest_deduplicated(
                 cond = cond & fresh[c].eqNullSafe(earlier[c])
             fresh = fresh.join(earlier, cond, "left_anti")
         (
-            fresh.repartitionByRange(int(width), "run_month", "query_id")
+            fresh.hint("rebalance", "run_month")
             .withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
