@@ -87,3 +87,8 @@ def cost_cents(bytes_total: str | Column, price_per_tb: float | Column) -> Colum
 
 def cents_to_usd(cents: str | Column) -> Column:
     return col(cents).cast("double") / F.lit(100.0)
+
+
+def usd_text(amount: str | Column) -> Column:
+    """A USD amount for people: thousands separators and two decimals, e.g. 12,345.60."""
+    return F.format_number(col(amount), 2)

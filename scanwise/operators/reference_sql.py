@@ -498,3 +498,10 @@ SELECT 'query_history', count(*) FROM query_history
 """
 
 DEDUPLICATED_HISTORY_SQL = "SELECT DISTINCT * FROM query_history"
+
+AUDIT_HEADLINE_SQL = (
+    "SELECT format('{} eligible tables: {} safe to enforce now, {} need coordination, {} without "
+    "recent history. Enforcing the safe tables saves USD {:,.2f} per month.', "
+    "eligible_tables, safe_tables, needs_coordination_tables, no_recent_history_tables, safe_savings_usd) "
+    "AS headline FROM (" + AUDIT_SUMMARY_SQL + ") AS summary"
+)

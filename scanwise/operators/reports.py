@@ -23,6 +23,7 @@ from scanwise.functions.exact import (
     pct_rounded,
     savings_cents,
     unfiltered_bytes,
+    usd_text,
 )
 from scanwise.functions.ordering import number_in_order
 from scanwise.model import (
@@ -80,6 +81,21 @@ def audit_summary(catalog: DataFrame, history: DataFrame, policy: AuditPolicy =
     return summarize(audited_tables(catalog, history, policy))
 
 
+def summary_headline(summary: DataFrame) -> DataFrame:
+    """The one-row summary as a sentence for a status page or a chat message."""
+    return summary.select(
+        F.format_string(
+            "%d eligible tables: %d safe to enforce now, %d need coordination, %d without "
+            "recent history. Enforcing the safe tables saves USD %s per month.",
+            "eligible_tables",
+            "safe_tables",
+            "needs_coordination_tables",
+            "no_recent_history_tables",
+            usd_text("safe_savings_usd"),
+        ).alias("headline")
+    )
+
+
 def class_totals(catalog: DataFrame, history: DataFrame, policy: AuditPolicy = DEFAULT_POLICY) -> DataFrame:
     """Per risk class: tables, queries, unfiltered bytes and summed saving; always three rows.
 

@@ -64,6 +64,11 @@ def audit_summary(spark: SparkSession, folder: str) -> DataFrame:
     return reports.audit_summary(read_catalog(spark, folder), read_history(spark, folder))
 
 
+def audit_headline(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit summary as one sentence, money with thousands separators."""
+    return reports.summary_headline(audit_summary(spark, folder))
+
+
 def top_tables(spark: SparkSession, folder: str) -> DataFrame:
     report = audit.audited_tables(read_catalog(spark, folder), read_history(spark, folder))
     return audit.top_tables(report, 10)

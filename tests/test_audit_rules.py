@@ -86,6 +86,16 @@ def test_scenario_summary(scenario):
     }
 
 
+def test_scenario_headline_formats_money(scenario, spark):
+    line = reports.summary_headline(reports.audit_summary(*scenario)).first().headline
+    assert line.startswith("2 eligible tables: 1 safe to enforce now, 1 need coordination, 0 without")
+    assert line.endswith("USD 0.00 per month.")
+    money = spark.createDataFrame([(1234567.5,), (0.0,)], "x double")
+    from scanwise.functions.exact import usd_text
+
+    assert [r[0] for r in money.select(usd_text("x")).collect()] == ["1,234,567.50", "0.00"]
+
+
 # ---------------------------------------------------------------- rules
 
 

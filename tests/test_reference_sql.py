@@ -21,6 +21,7 @@ CASES = {
     "risk_classification": (jobs.risk_classification, sql.RISK_CLASSIFICATION_SQL, False),
     "savings_estimate": (jobs.savings_estimate, sql.SAVINGS_ESTIMATE_SQL, False),
     "audit_summary": (jobs.audit_summary, sql.AUDIT_SUMMARY_SQL, False),
+    "audit_headline": (jobs.audit_headline, sql.AUDIT_HEADLINE_SQL, False),
     "top_tables": (jobs.top_tables, sql.TOP_TABLES_SQL, True),
     "class_totals": (jobs.class_totals, sql.CLASS_TOTALS_SQL, False),
     "recent_history": (jobs.recent_history, sql.RECENT_HISTORY_SQL, False),
