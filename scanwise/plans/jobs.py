@@ -294,11 +294,18 @@ def incremental_recent_audit(
 
 
 def stream_table_day_counters(
-    spark: SparkSession, log_dir: str, state_root: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    log_dir: str,
+    state_root: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int | None = 50,
 ) -> DataFrame:
-    """Per-table, per-day counters maintained from the arriving log files."""
+    """Per-table, per-day counters maintained from the arriving log files; every
+    `compact_every` batches the counters are folded into one compacted folder."""
     state = StreamState(state_root)
-    accumulate_counters(spark, log_dir, state, max_files_per_trigger=max_files_per_trigger)
+    accumulate_counters(
+        spark, log_dir, state, max_files_per_trigger=max_files_per_trigger, compact_every=compact_every
+    )
     return read_counters(spark, state)
 
 

@@ -16,7 +16,12 @@ Why this survives stops and replays:
 * late rows carry their own run_date and land on it; no watermark drops them.
 
 The counter folder and the checkpoint folder belong together: both live under one
-state folder and are reset together by `reset_state`.
+state folder. To start over, use a new state folder; nothing here deletes state.
+
+Counters pile up one folder per micro-batch. `compact_counters` folds every
+committed batch up to the newest into compacted/upto=<n>; readers take the newest
+fold whose write committed (its _SUCCESS marker) plus the batches after it, so a
+compaction that stops halfway is simply ignored and nothing is counted twice.
 
 The report is rebuilt from the counters after a trigger finishes. A static table
 cannot be outer-joined to a stream, and every eligible table must appear even
@@ -56,20 +61,9 @@ class StreamState:
     def checkpoint(self) -> str:
         return f"{self.root}/progress"
 
-
-def reset_state(spark: SparkSession, state: StreamState) -> None:
-    """Remove the counters and the stream progress of `state` together.
-
-    Removing one without the other would either recount files or lose them. Only
-    the folders this module creates under the state root are removed.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    for folder in (state.counters, state.rows, state.checkpoint):
-        path = jvm.org.apache.hadoop.fs.Path(folder)
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            fs.delete(path, True)
+    @property
+    def compacted(self) -> str:
+        return f"{self.root}/compacted"
 
 
 def log_stream(spark: SparkSession, log_dir: str, file_format: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -88,11 +82,14 @@ def accumulate_counters(
     state: StreamState,
     file_format: str = "parquet",
     max_files_per_trigger: int | None = None,
+    compact_every: int | None = 50,
 ) -> None:
     """Consume every log file available now and write per-batch counters.
 
     Runs the stream with trigger(availableNow=True) and returns when all files seen
     at the start have been processed; call it again when more files have arrived.
+    Once `compact_every` batches have accumulated since the last fold, they are
+    folded (see `compact_counters`).
     """
     counters_root = state.counters
 
@@ -108,24 +105,87 @@ def accumulate_counters(
         .start()
     )
     query.awaitTermination()
+    if compact_every:
+        folds = _children(spark, state.compacted, "upto=", "_SUCCESS")
+        newer = [b for b in _children(spark, state.counters, "batch_id=") if not folds or b > max(folds)]
+        if len(newer) >= compact_every:
+            compact_counters(spark, state)
+
+
+COUNTER_SCHEMA = (
+    "project_id string, dataset_id string, table_id string, run_date date, "
+    "total_queries bigint, unfiltered_queries bigint, unfiltered_bytes decimal(38,0)"
+)
 
 
-def read_counters(spark: SparkSession, state: StreamState) -> DataFrame:
-    """Per-table, per-day counters summed over all written batches."""
-    schema = "project_id string, dataset_id string, table_id string, run_date date, total_queries bigint, unfiltered_queries bigint, unfiltered_bytes decimal(38,0), batch_id bigint"
-    try:
-        written = spark.read.schema(schema).parquet(state.counters)
-    except Exception as err:  # no batch has been written yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        written = spark.createDataFrame([], schema)
-    return written.groupBy(*KEY, "run_date").agg(
+def _children(spark: SparkSession, folder: str, prefix: str, marker: str | None = None) -> list[int]:
+    """The n of sub-folders `<prefix><n>` of `folder` (holding `marker` if given)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
+            if marker is None or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
+                found.append(int(name[len(prefix):]))
+    return found
+
+
+def _sum_counters(df: DataFrame) -> DataFrame:
+    return df.groupBy(*KEY, "run_date").agg(
         F.sum("total_queries").cast("long").alias("total_queries"),
         F.sum("unfiltered_queries").cast("long").alias("unfiltered_queries"),
         F.sum("unfiltered_bytes").cast("decimal(38,0)").alias("unfiltered_bytes"),
     )
 
 
+def read_counters(spark: SparkSession, state: StreamState, upto: int | None = None) -> DataFrame:
+    """Per-table, per-day counters summed over all written batches (up to batch `upto`).
+
+    Reads the newest committed fold and the batch folders after it; the batch_id
+    filter prunes the folders the fold already holds.
+    """
+    folds = _children(spark, state.compacted, "upto=", "_SUCCESS")
+    fold = max(folds) if folds else None
+    parts = []
+    if fold is not None:
+        parts.append(spark.read.schema(COUNTER_SCHEMA).parquet(f"{state.compacted}/upto={fold}"))
+    batches = _children(spark, state.counters, "batch_id=")
+    if batches:
+        written = spark.read.schema(f"{COUNTER_SCHEMA}, batch_id bigint").parquet(state.counters)
+        if fold is not None:
+            written = written.where(F.col("batch_id") > F.lit(fold))
+        if upto is not None:
+            written = written.where(F.col("batch_id") <= F.lit(upto))
+        parts.append(written.drop("batch_id"))
+    if not parts:
+        parts.append(spark.createDataFrame([], COUNTER_SCHEMA))
+    combined = parts[0]
+    for more in parts[1:]:
+        combined = combined.unionByName(more)
+    return _sum_counters(combined)
+
+
+def compact_counters(spark: SparkSession, state: StreamState) -> int | None:
+    """Fold the counters of every batch written so far into one compacted folder.
+
+    Call it between triggers (never while the stream runs), so every batch folder
+    belongs to a committed batch. Returns the last batch folded, or None when there
+    was nothing new. Earlier folds and batch folders stay where they are; readers
+    no longer open them.
+    """
+    batches = _children(spark, state.counters, "batch_id=")
+    folds = _children(spark, state.compacted, "upto=", "_SUCCESS")
+    if not batches or (folds and max(batches) <= max(folds)):
+        return None
+    upto = max(batches)
+    read_counters(spark, state, upto).write.mode("overwrite").parquet(f"{state.compacted}/upto={upto}")
+    return upto
+
+
 def audit_from_counters(
     catalog: DataFrame,
     counters: DataFrame,

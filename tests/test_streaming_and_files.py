@@ -17,7 +17,7 @@ from scanwise.operators import audit, usage
 from scanwise.plans import jobs
 from scanwise.sources import files
 from scanwise.sources.synthetic import synthetic_catalog, synthetic_history
-from scanwise.streaming.incremental import StreamState, reset_state
+from scanwise.streaming.incremental import StreamState, compact_counters, read_counters
 
 
 def lateness_hours():
@@ -68,9 +68,8 @@ def test_incremental_audit_equals_batch_after_every_wave_and_restart(spark, tabl
         assert got == want
     # A restart with no new files changes nothing.
     assert as_rows(jobs.incremental_audit(spark, folder, arrivals, state)) == got
-    # Resetting the state replays every file once, never twice.
-    reset_state(spark, StreamState(state))
-    assert as_rows(jobs.incremental_audit(spark, folder, arrivals, state)) == got
+    # A new state folder replays every file once, never twice.
+    assert as_rows(jobs.incremental_audit(spark, folder, arrivals, f"{scratch}/state_again")) == got
 
 
 def test_incremental_window_equals_batch_window(spark, tables, scratch):
@@ -85,6 +84,29 @@ def test_incremental_window_equals_batch_window(spark, tables, scratch):
     assert got == as_rows(audit.rollout_report(files.read_catalog(spark, folder), recent))
 
 
+def test_compaction_changes_no_counter(spark, tables, scratch):
+    _, log = tables
+    arrivals, state = f"{scratch}/arrivals", StreamState(f"{scratch}/state")
+    want = audit.table_daily_counters(files.conform_history(log))
+    waves_ = waves(log)
+    for i, (lo, hi) in enumerate(waves_):
+        deliver(log, arrivals, lo, hi)
+        jobs.stream_table_day_counters(spark, arrivals, state.root, max_files_per_trigger=1)
+        if i == 0:
+            assert compact_counters(spark, state) is not None
+            assert compact_counters(spark, state) is None
+    # A fold whose write never committed is ignored.
+    spark.createDataFrame([], "x int").write.parquet(f"{state.compacted}/upto=999")
+    spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.get(
+        spark.sparkContext._jsc.hadoopConfiguration()
+    ).delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{state.compacted}/upto=999/_SUCCESS"), False)
+    got = read_counters(spark, state)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert compact_counters(spark, state) is not None
+    got = read_counters(spark, state)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_dedup_ingest_holds_each_row_once_despite_redelivery(spark, tables, scratch):
     _, log = tables
     arrivals, state = f"{scratch}/arrivals", f"{scratch}/state"
@@ -119,7 +141,8 @@ def test_stream_counters_equal_batch_counters(spark, tables, scratch):
     arrivals, state = f"{scratch}/arrivals", f"{scratch}/state"
     for lo, hi in waves(log):
         deliver(log, arrivals, lo, hi)
-        got = jobs.stream_table_day_counters(spark, arrivals, state, max_files_per_trigger=1)
+        got = jobs.stream_table_day_counters(spark, arrivals, state, max_files_per_trigger=1, compact_every=2)
+    assert compact_counters(spark, StreamState(state)) is None  # already folded by the job
     want = audit.table_daily_counters(files.conform_history(log))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
