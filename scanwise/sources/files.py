@@ -131,7 +131,7 @@ def _export_value(c: Column, data_type) -> Column:
     return c
 
 
-def _csv_writer(df: DataFrame, mode: str = "overwrite"):
+def _csv_writer(df: DataFrame, mode: str = "errorifexists"):
     exported = df.select(*[_export_value(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
     return (
         exported.write.mode(mode)
@@ -148,16 +148,18 @@ def _csv_writer(df: DataFrame, mode: str = "overwrite"):
 
 
 def write_csv_folder(df: DataFrame, path: str) -> None:
-    """Write a table as a folder of UTF-8 CSV part files with a header, replacing
-    earlier output. NULL becomes an empty field; strings holding commas, quotes or
-    line breaks are quoted so they read back intact. Each task writes its own part,
-    so the export is as parallel as the table."""
+    """Write a table as a folder of UTF-8 CSV part files with a header.
+
+    The folder must not exist yet, so nothing already there is replaced. NULL becomes
+    an empty field; strings holding commas, quotes or line breaks are quoted so they
+    read back intact. Each task writes its own part, so the export is as parallel
+    as the table."""
     _csv_writer(df).csv(path)
 
 
 def write_report_csv(report: DataFrame, path: str, order: list[Column]) -> None:
-    """Write the ordered report as one CSV data file with a header, replacing any
-    earlier report; missing parent folders are created.
+    """Write the ordered report as one CSV data file with a header into a folder that
+    must not exist yet; missing parent folders are created.
 
     A single ordered file needs a single writer task, so only the report, which has
     one row per eligible table, goes through it, never the query log.

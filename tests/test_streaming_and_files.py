@@ -164,6 +164,14 @@ def test_catalog_csv_round_trip_keeps_odd_values(spark, scratch):
     assert sorted(as_rows(back), key=repr) == sorted(as_rows(files.conform_catalog(catalog)), key=repr)
 
 
+def test_csv_export_never_replaces_an_existing_folder(spark, scratch):
+    path = f"{scratch}/taken"
+    spark.createDataFrame([("keep",)], "v string").write.text(path)
+    with pytest.raises(Exception):
+        files.write_csv_folder(spark.createDataFrame([("new",)], "v string"), path)
+    assert [r.value for r in spark.read.text(path).collect()] == ["keep"]
+
+
 def test_malformed_csv_fails(spark, scratch):
     path = f"{scratch}/bad_catalog"
     text = (
