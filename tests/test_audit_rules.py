@@ -311,3 +311,20 @@ def test_audit_scans_the_log_once_without_python(mixed, spark, scratch):
     assert plan.count("FileScan parquet") == 2
     assert plan.count("bytes_processed:bigint") == 1
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_log_partitioned_by_run_date_gives_the_same_report_and_prunes(spark, scratch):
+    from scanwise.plans import jobs
+    from scanwise.sources.synthetic import synthetic_catalog, synthetic_history
+
+    catalog = synthetic_catalog(spark, 80, seed=3)
+    history = synthetic_history(catalog, seed=3, days=60)
+    flat, by_day = f"{scratch}/flat", f"{scratch}/by_day"
+    for folder in (flat, by_day):
+        catalog.write.parquet(f"{folder}/table_catalog.parquet")
+    history.write.parquet(f"{flat}/query_history.parquet")
+    history.write.partitionBy("run_date").parquet(f"{by_day}/query_history.parquet")
+    pruned = jobs.recent_history_audit(spark, by_day)
+    assert [tuple(r) for r in pruned.collect()] == [tuple(r) for r in jobs.recent_history_audit(spark, flat).collect()]
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(run_date" in plan
