@@ -259,8 +259,6 @@ def history_csv_ingest(spark: SparkSession, csv_path: str) -> DataFrame:
     return files.read_history_csv(spark, csv_path)
 
 
-
-
 # ---------------------------------------------------------------- streams
 
 
