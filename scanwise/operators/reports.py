@@ -47,7 +47,7 @@ from scanwise.operators.audit import (
     report_from_stats,
 )
 
-# Scenario tables are small policy grids; beyond this many rows they are not broadcast.
+# Scenario grids are broadcast in pieces of at most this many rows.
 MAX_BROADCAST_SCENARIOS = 10_000
 
 
