@@ -328,3 +328,21 @@ def test_log_partitioned_by_run_date_gives_the_same_report_and_prunes(spark, scr
     assert [tuple(r) for r in pruned.collect()] == [tuple(r) for r in jobs.recent_history_audit(spark, flat).collect()]
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(run_date" in plan
+
+
+def test_command_line_run_writes_the_report_and_returns_the_headline(spark, scratch):
+    from scanwise.__main__ import parse_args, run
+    from scanwise.sources import files
+    from scanwise.sources.synthetic import synthetic_catalog, synthetic_history
+
+    catalog = synthetic_catalog(spark, 60, seed=5)
+    folder = f"{scratch}/tables"
+    catalog.write.parquet(f"{folder}/table_catalog.parquet")
+    synthetic_history(catalog, seed=5).write.parquet(f"{folder}/query_history.parquet")
+    args = parse_args([folder, "--output", f"{scratch}/report", "--size-threshold-gb", "50", "--price-per-tb", "5"])
+    headline = run(spark, args)
+    policy = AuditPolicy(size_threshold_gb=50.0, price_per_tb=5.0)
+    want = audit.rollout_report(files.read_catalog(spark, folder), files.read_history(spark, folder), policy)
+    back = files.read_report_csv(spark, f"{scratch}/report")
+    assert [tuple(r) for r in back.collect()] == [tuple(r) for r in want.collect()]
+    assert headline.startswith(f"{want.count()} eligible tables")
