@@ -1,11 +1,12 @@
 """Run the rollout audit from the command line or with spark-submit.
 
-    python -m scanwise TABLES_FOLDER --output REPORT_FOLDER \
+    python -m scanwise TABLES_FOLDER --output REPORT_FOLDER
         [--size-threshold-gb 10] [--price-per-tb 6.25]
 
-or, on a cluster, `spark-submit --py-files scanwise.zip scanwise/__main__.py ...`. Reads table_catalog and
-query_history from TABLES_FOLDER, writes the prioritised report as one ordered CSV
-file into REPORT_FOLDER (which must not exist yet) and prints the one-line summary.
+On a cluster: `spark-submit --py-files scanwise.zip scanwise/__main__.py ...`.
+Reads table_catalog and query_history from TABLES_FOLDER, writes the prioritised
+report as one ordered CSV file into REPORT_FOLDER (which must not exist yet) and
+prints the one-line summary.
 """
 
 from __future__ import annotations
