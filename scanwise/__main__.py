@@ -2,21 +2,24 @@
 
     python -m scanwise TABLES_FOLDER --output REPORT_FOLDER
         [--size-threshold-gb 10] [--price-per-tb 6.25]
+        [--window-days 31 --as-of 2026-07-01]
 
 On a cluster: `spark-submit --py-files scanwise.zip scanwise/__main__.py ...`.
 Reads table_catalog and query_history from TABLES_FOLDER, writes the prioritised
 report as one ordered CSV file into REPORT_FOLDER (which must not exist yet) and
-prints the one-line summary.
+prints the one-line summary. With --window-days, only queries run from that many
+days before --as-of through --as-of count.
 """
 
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import sys
 
 from pyspark.sql import SparkSession
 
-from scanwise.model import DEFAULT_POLICY, REPORT_COLUMNS, AuditPolicy
+from scanwise.model import AUDIT_DATE, DEFAULT_POLICY, REPORT_COLUMNS, AuditPolicy
 from scanwise.operators import audit, reports
 from scanwise.sources import files
 
@@ -27,6 +30,8 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--output", required=True, help="new folder for the report CSV")
     parser.add_argument("--size-threshold-gb", type=float, default=DEFAULT_POLICY.size_threshold_gb)
     parser.add_argument("--price-per-tb", type=float, default=DEFAULT_POLICY.price_per_tb)
+    parser.add_argument("--window-days", type=int, default=None, help="count only this many days before --as-of")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, default=AUDIT_DATE, help="last run date of the window")
     return parser.parse_args(argv)
 
 
@@ -35,6 +40,8 @@ def run(spark: SparkSession, args: argparse.Namespace) -> str:
     policy = AuditPolicy(size_threshold_gb=args.size_threshold_gb, price_per_tb=args.price_per_tb)
     catalog = files.read_catalog(spark, args.tables)
     history = files.read_history(spark, args.tables)
+    if args.window_days is not None:
+        history = audit.recent_history(history, args.as_of, args.window_days)
     audited = audit.audited_tables(catalog, history, policy)
     files.write_report_csv(audited.select(*REPORT_COLUMNS), args.output, audit.report_order())
     return reports.summary_headline(reports.summarize(audited)).first().headline

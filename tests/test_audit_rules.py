@@ -346,3 +346,18 @@ def test_command_line_run_writes_the_report_and_returns_the_headline(spark, scra
     back = files.read_report_csv(spark, f"{scratch}/report")
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in want.collect()]
     assert headline.startswith(f"{want.count()} eligible tables")
+
+
+def test_command_line_window_equals_the_recent_audit(spark, scratch):
+    from scanwise.__main__ import parse_args, run
+    from scanwise.plans import jobs
+    from scanwise.sources import files
+    from scanwise.sources.synthetic import synthetic_catalog, synthetic_history
+
+    catalog = synthetic_catalog(spark, 60, seed=9)
+    folder = f"{scratch}/tables"
+    catalog.write.parquet(f"{folder}/table_catalog.parquet")
+    synthetic_history(catalog, seed=9, days=60).write.parquet(f"{folder}/query_history.parquet")
+    run(spark, parse_args([folder, "--output", f"{scratch}/report", "--window-days", "31", "--as-of", "2026-07-01"]))
+    back = files.read_report_csv(spark, f"{scratch}/report")
+    assert [tuple(r) for r in back.collect()] == [tuple(r) for r in jobs.recent_history_audit(spark, folder).collect()]
