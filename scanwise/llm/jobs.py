@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanwise.llm import contamination, language, nearest, pieces, quality, token_files
+from scanwise.llm import contamination, language, lines, near_duplicates, nearest, pieces, quality, repeats, token_files
 from scanwise.llm.common import read_table
 
 KEEP_SCORE = 0.7
@@ -71,3 +71,20 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its group of near duplicates."""
+    return near_duplicates.group_near_duplicates(read_table(spark, folder, "documents"))
+
+
+def line_deduplication(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the numbers of its lines that occurred before, exactly or nearly."""
+    found = lines.find_repeated_lines(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_lines", F.size("repeated").alias("n_repeated"), "repeated")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats an earlier one, and a digest of the rest."""
+    found = repeats.find_repeated_bytes(read_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
