@@ -29,7 +29,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """df written once to the shared folder and read back. The rows no longer depend on
     any executor, and Spark plans the next joins from the table's real size."""
     path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

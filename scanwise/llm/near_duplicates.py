@@ -13,6 +13,7 @@ shingles, which joins most groups, and only nodes still in different groups meet
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from math import ceil
 
@@ -25,8 +26,9 @@ from scanwise.llm.common import blocks, list_array, named, stored
 from scanwise.llm.components import connected_components
 from scanwise.llm.shingles import mixed, shingle_sets
 
-CELLS = 1 << 20  # counters in the frequency table: 4 MB, whatever the size of the corpus
+CELLS = 1 << 22  # counters in the frequency table: 16 MB, whatever the size of the corpus
 CHUNKS = 64
+MOST = (1 << 20) - 1  # where counters stop
 DEEPEST = 3  # most shared prefix shingles that are asked for
 
 
@@ -35,21 +37,29 @@ def _set_id(shingles: np.ndarray) -> int:
     return int((mixed(shingles) * np.uint64(0x9E3779B97F4A7C15) ^ mixed(shingles + np.uint64(1))).sum(dtype=np.uint64).view(np.int64))
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    return zlib.compress(np.minimum(counts, MOST).astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<i4").ravel()
+
+
 def _summaries(texts: DataFrame, width: int) -> DataFrame:
     """A row (id, n, node) for each document; and from each task, as rows with a chunk, how
     many of its documents hold the shingles that fall into each counter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CELLS, np.int64)
+        counts = np.zeros(CELLS, np.int32)
         names = ["id", "n", "node", "chunk", "counts"]
         for batch in batches:
             for block in blocks(batch, "text"):
                 sets = list(shingle_sets(block.column("text"), width))
-                counts += np.bincount((np.concatenate(sets) % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+                np.add.at(counts, (np.concatenate(sets) % np.uint64(CELLS)).astype(np.int64), 1)
                 rows = [block.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_id(s) for s in sets], pa.int64())]
                 none = [pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())]
                 yield pa.RecordBatch.from_arrays(rows + none, names=names)
-        parts = [p.astype("<i8").tobytes() for p in np.split(counts, CHUNKS)]
+        parts = [_packed(p) for p in np.split(counts, CHUNKS)]
         none = [pa.nulls(CHUNKS, pa.int64())] * 3
         yield pa.RecordBatch.from_arrays([*none, pa.array(range(CHUNKS), pa.int32()), pa.array(parts, pa.binary())], names=names)
 
@@ -63,15 +73,15 @@ def _frequencies(summaries: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in rows:
             for chunk, counts in zip(batch.column("chunk").to_pylist(), batch.column("counts")):
-                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(counts.as_buffer(), "<i8")
-        yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], names=["chunk", "counts"])
+                sums[chunk] = sums.get(chunk, 0) + _unpacked(counts.as_buffer())
+        yield pa.record_batch([pa.array(list(sums), pa.int32()), pa.array([_packed(s) for s in sums.values()], pa.binary())], names=["chunk", "counts"])
 
     parts = summaries.where("chunk is not null").select("chunk", "counts").mapInArrow(add, "chunk int, counts binary")
     parts = parts.repartition(CHUNKS // 8, "chunk").mapInArrow(add, "chunk int, counts binary")
-    total = np.zeros((CHUNKS, CELLS // CHUNKS), np.int64)
+    total = np.zeros((CHUNKS, CELLS // CHUNKS), np.int32)
     for row in parts.toLocalIterator():
-        total[row.chunk] += np.frombuffer(row.counts, "<i8")
-    return np.minimum(total.ravel(), (1 << 20) - 1).astype(np.int32)
+        total[row.chunk] += _unpacked(row.counts)
+    return np.minimum(total.ravel(), MOST)
 
 
 def _prefixes(texts: DataFrame, frequencies: DataFrame, width: int, percent: int) -> DataFrame:
@@ -121,12 +131,12 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose whole sets are similar enough."""
-    size = sets.select("node", F.size("shingles").alias("n"))
+    size = sets.select("node", F.size("shingles").alias("n")).distinct()
     pairs = pairs.join(size.toDF("a", "n_a"), "a").join(size.toDF("b", "n_b"), "b")
     pairs = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
     both = pairs.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return both.where(shared * 100 >= (F.col("n_a") + F.col("n_b") - shared) * percent).select("a", "b")
+    return both.where(shared * 100 >= (F.col("n_a") + F.col("n_b") - shared) * percent).select("a", "b").distinct()
 
 
 def group_near_duplicates(
@@ -151,7 +161,7 @@ def group_near_duplicates(
 
     # One document for each set that has candidates; its whole set serves all comparisons.
     wanted = shared.select("node").distinct().join(nodes.groupBy("node").agg(F.min("id").alias("id")), "node").select("id")
-    sets = stored(_sets(texts.join(stored(wanted, "shingle-owners"), "id", "left_semi"), width).dropDuplicates(["node"]), "shingle-sets")
+    sets = stored(_sets(texts.join(stored(wanted, "shingle-owners"), "id", "left_semi"), width), "shingle-sets")
     links = stored(_linked(led, sets, percent), "leader-links")
     groups = connected_components(links)
 
