@@ -171,7 +171,9 @@ def find_repeated_lines(
     shared = keys.withColumn("low", F.min("line").over(meeting)).withColumn("high", F.max("line").over(meeting)).where("low <> high")
     shared = stored(shared.distinct(), "shared-segments")
     pair = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-    led = shared.select(*pair("line", "low")).union(shared.select(*pair("line", "high"))).where("a <> b").distinct()
+    # Each line is first compared with two leaders, which joins most of a large group.
+    ends = shared.groupBy("line").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    led = ends.select(*pair("line", "low")).union(ends.select(*pair("line", "high"))).where("a <> b").distinct()
     contents = stored(contents.join(shared.select("line").distinct(), "line", "left_semi").dropDuplicates(["line"]), "line-contents")
     links = stored(_linked(led, contents, edits), "line-links")
 

@@ -7,8 +7,8 @@ three of them before the sets are compared. How far to go is decided for each do
 the estimated number of candidates.
 
 Documents with equal sets are one node from the start. Groups of thousands of near copies
-are not compared pair by pair: every node is first compared with two leaders for each of its
-shingles, which joins most groups, and only nodes still in different groups meet after that.
+are not compared pair by pair: every node is first compared with two leaders, the same for
+nearly all of a group, which joins most of it, and only nodes still in different groups meet after that.
 """
 
 from __future__ import annotations
@@ -156,7 +156,8 @@ def group_near_duplicates(
 
     leaders = tokens.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
     shared = stored(tokens.join(leaders, "token").distinct(), "shared-shingles")
-    meets = lambda leader: shared.where(F.col("node") != F.col(leader)).select(F.least("node", leader).alias("a"), F.greatest("node", leader).alias("b"))
+    ends = shared.groupBy("node").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    meets = lambda leader: ends.where(F.col("node") != F.col(leader)).select(F.least("node", leader).alias("a"), F.greatest("node", leader).alias("b"))
     led = meets("low").union(meets("high")).distinct()
 
     # One document for each set that has candidates; its whole set serves all comparisons.
