@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,7 +28,8 @@ def is_eligible(size_threshold_gb: float | Column) -> Column:
 def risk_class(total: str | Column, unfiltered: str | Column, safe_max_pct: float) -> Column:
     """'no_recent_history' without queries, 'safe' when the rounded percentage is at
     most safe_max_pct, otherwise 'needs_coordination'."""
-    safe_max_tenths = int(round(safe_max_pct * 10))
+    # Percentages have one decimal, so a finer limit is rounded down: 5.1 exceeds 5.08.
+    safe_max_tenths = int(Decimal(str(safe_max_pct)) * 10)
     return (
         F.when(col(total) == 0, F.lit(NO_HISTORY))
         .when(pct_tenths(unfiltered, total) <= safe_max_tenths, F.lit(SAFE))

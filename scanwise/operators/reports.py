@@ -215,7 +215,7 @@ def unfiltered_by_user(history: DataFrame) -> DataFrame:
     and the latest and earliest run dates. Partial aggregation before the shuffle
     keeps a hot table to one row per user per map partition."""
     return (
-        history.where(is_unfiltered())
+        history.where(~F.col("used_partition_filter"))
         .groupBy(*KEY, "user_email")
         .agg(
             F.count(F.lit(1)).alias("unfiltered_queries"),

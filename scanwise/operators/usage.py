@@ -16,7 +16,7 @@ from scanwise.operators.audit import counters
 
 # Relative standard deviation asked of the distinct-user sketch (HyperLogLog++):
 # about 4,096 registers per table, so an error of 10% is several deviations away.
-USER_SKETCH_RSD = 0.02
+USER_SKETCH_SIZE = 12  # two to this power registers: a standard error of 1.6%
 # Accuracy of the quantile sketch: the rank error is at most n / accuracy.
 QUANTILE_ACCURACY = 1000
 
@@ -50,22 +50,22 @@ def late_arrival_profile(log: DataFrame) -> DataFrame:
     )
 
 
-def approx_table_users(history: DataFrame, rsd: float = USER_SKETCH_RSD) -> DataFrame:
-    """Per table: exact query count and a HyperLogLog++ estimate of distinct users.
+def approx_table_users(history: DataFrame, sketch_size: int = USER_SKETCH_SIZE) -> DataFrame:
+    """Per table: exact query count and a HyperLogLog estimate of distinct users.
 
     The sketch has a fixed size per table, so the aggregation buffer stays bounded
     however many users a hot table has; NULL e-mails are not counted.
     """
     return history.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("total_queries"),
-        F.approx_count_distinct("user_email", rsd).alias("approx_users"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_email", F.lit(sketch_size))), F.lit(0).cast("long")).alias("approx_users"),
     )
 
 
 def approx_unfiltered_bytes_quantiles(history: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Per table with unfiltered scans of known size: their count, and approximate
     median and 95th percentile of bytes from a mergeable quantile sketch."""
-    sample = history.where(is_unfiltered() & F.col("bytes_processed").isNotNull())
+    sample = history.where(~F.col("used_partition_filter") & F.col("bytes_processed").isNotNull())
     q = F.percentile_approx("bytes_processed", [0.5, 0.95], accuracy)
     out = sample.groupBy(*KEY).agg(F.count(F.lit(1)).alias("unfiltered_rows"), q.alias("_q"))
     return out.select(
@@ -105,7 +105,7 @@ def top_unfiltered_queries(history: DataFrame, n: int = 100) -> DataFrame:
         F.col("bytes_processed").desc(),
         *[F.col(c).asc_nulls_first() for c in ["query_id", *KEY]],
     ]
-    candidates = history.where(is_unfiltered() & F.col("bytes_processed").isNotNull())
+    candidates = history.where(~F.col("used_partition_filter") & F.col("bytes_processed").isNotNull())
     head = candidates.orderBy(*order).limit(n)
     return head.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank"),

@@ -78,21 +78,24 @@ def read_scenarios(spark: SparkSession, folder: str) -> DataFrame:
     return _conform(spark.read.parquet(table_path(folder, "audit_scenarios")), SCENARIO_SCHEMA)
 
 
+#: How CSV exports are read, by batch jobs and by streams alike.
+CSV_OPTIONS = {
+    "header": True,
+    "enforceSchema": False,
+    "mode": "FAILFAST",
+    "multiLine": True,
+    "escape": '"',
+    "encoding": "UTF-8",
+    "dateFormat": DATE_FORMAT,
+    "timestampFormat": TIMESTAMP_FORMAT,
+    "timeZone": "UTC",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def _csv_reader(spark: SparkSession, schema: StructType):
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("encoding", "UTF-8")
-        .option("dateFormat", DATE_FORMAT)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
-        .option("timeZone", "UTC")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-    )
+    return spark.read.schema(schema).options(**CSV_OPTIONS)
 
 
 def _empty_to_null(df: DataFrame) -> DataFrame:

@@ -39,6 +39,7 @@ from pyspark.sql import functions as F
 from scanwise.model import KEY, LOG_SCHEMA, DEFAULT_POLICY, AuditPolicy
 from scanwise.operators.audit import prioritize, report_from_stats, stats_from_counters, table_daily_counters
 from scanwise.model import REPORT_COLUMNS
+from scanwise.sources.files import CSV_OPTIONS
 
 IDENTITY = ["query_id", *KEY]
 
@@ -66,11 +67,23 @@ class StreamState:
         return f"{self.root}/compacted"
 
 
-def log_stream(spark: SparkSession, log_dir: str, file_format: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """The query log as a stream of arriving files, read with the declared schema."""
-    reader = spark.readStream.schema(LOG_SCHEMA).format(file_format)
+#: A log file may be delivered or copied with any modification date. Spark skips files dated
+#: more than maxFileAge (a week, unless set) before the newest one it has seen.
+MAX_FILE_AGE = "36500d"
+
+
+def log_stream(
+    spark: SparkSession,
+    log_dir: str,
+    file_format: str = "parquet",
+    max_files_per_trigger: int | None = None,
+    max_file_age: str = MAX_FILE_AGE,
+) -> DataFrame:
+    """The query log as a stream of arriving files, read with the declared schema. Files
+    dated more than max_file_age before the newest one are left out; by default none is."""
+    reader = spark.readStream.schema(LOG_SCHEMA).format(file_format).option("maxFileAge", max_file_age)
     if file_format == "csv":
-        reader = reader.option("header", True).option("mode", "FAILFAST")
+        reader = reader.options(**CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(log_dir)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from made_up import made_up_catalog, made_up_history
 from pyspark.sql import functions as F
 
 from scanwise.model import CATALOG_SCHEMA, HISTORY_SCHEMA, AuditPolicy
@@ -43,59 +44,45 @@ def report_rows(catalog, history, policy=AuditPolicy()):
     return [r.asDict() for r in audit.rollout_report(catalog, history, policy).collect()]
 
 
-# ---------------------------------------------------------------- five-table scenario
+# ---------------------------------------------------------------- a small warehouse
 
 
 @pytest.fixture()
-def scenario(make):
+def warehouse(make):
+    """Three candidates, one of each class, and one table for every reason to leave it out."""
     catalog = [
-        table("table_a"),
-        table("table_b"),
-        table("table_c", size=1.0),
-        table("table_d", governed=True),
-        table("table_e", partitioned=False),
+        table("clicks", size=840.0), table("invoices", size=10.0), table("sensor_archive", size=55.5),
+        table("currency_codes", size=9.99), table("payments", governed=True), table("staff", size=70.0, partitioned=False),
     ]
-    history = queries("table_a", 10, 0, 10**6) + queries("table_b", 10, 3, 5 * 10**9)
-    return make(catalog, history)
+    log = queries("clicks", 40, 2, 3 * 10**12) + queries("invoices", 8, 2, 4 * 10**11) + queries("payments", 5, 5) + queries("staff", 3, 3)
+    return make(catalog, log)
 
 
-def test_scenario_report_rows_and_order(scenario):
-    rows = report_rows(*scenario)
+def test_warehouse_report(warehouse):
+    # clicks: 2 of 40 queries, 6 TB unfiltered; invoices: 2 of 8, 0.8 TB; TB x 0.9 x 6.25
+    rows = report_rows(*warehouse)
     assert [(r["table_id"], r["total_queries"], r["pct_unfiltered"], r["risk_class"], r["monthly_savings_usd"]) for r in rows] == [
-        ("table_a", 10, 0.0, "safe", 0.0),
-        ("table_b", 10, 30.0, "needs_coordination", 0.08),
+        ("clicks", 40, 5.0, "safe", 33.75),
+        ("sensor_archive", 0, 0.0, "no_recent_history", 0.0),
+        ("invoices", 8, 25.0, "needs_coordination", 4.5),
     ]
-    assert all(r["monthly_savings_usd"] >= 0 for r in rows)
-
-
-def test_scenario_exclusions(scenario):
-    ids = {r["table_id"] for r in report_rows(*scenario)}
-    assert "table_c" not in ids  # below the size threshold
-    assert "table_d" not in ids  # already governed
-    assert "table_e" not in ids  # not partitioned
-
-
-def test_scenario_summary(scenario):
-    s = reports.audit_summary(*scenario).first().asDict()
-    assert s == {
-        "eligible_tables": 2,
-        "safe_tables": 1,
-        "needs_coordination_tables": 1,
-        "no_recent_history_tables": 0,
-        "safe_savings_usd": 0.0,
-    }
 
 
-def test_scenario_headline_formats_money(scenario, spark):
-    line = reports.summary_headline(reports.audit_summary(*scenario)).first().headline
-    assert line.startswith("2 eligible tables: 1 safe to enforce now, 1 need coordination, 0 without")
-    assert line.endswith("USD 0.00 per month.")
-    money = spark.createDataFrame([(1234567.5,), (0.0,)], "x double")
+def test_warehouse_summary_and_headline(warehouse, spark):
+    summary = reports.audit_summary(*warehouse)
+    assert tuple(summary.first()) == (3, 1, 1, 1, 33.75)
+    assert reports.summary_headline(summary).first().headline.endswith("USD 33.75 per month.")
     from scanwise.functions.exact import usd_text
 
+    money = spark.createDataFrame([(1234567.5,), (0.0,)], "x double")
     assert [r[0] for r in money.select(usd_text("x")).collect()] == ["1,234,567.50", "0.00"]
 
 
+def test_limit_finer_than_a_tenth(make):
+    policy = AuditPolicy(safe_max_pct=5.08)
+    assert one(make, [table("t")], queries("t", 1000, 51), policy)["risk_class"] == "needs_coordination"
+
+
 # ---------------------------------------------------------------- rules
 
 
@@ -315,10 +302,9 @@ def test_audit_scans_the_log_once_without_python(mixed, spark, scratch):
 
 def test_log_partitioned_by_run_date_gives_the_same_report_and_prunes(spark, scratch):
     from scanwise.plans import jobs
-    from scanwise.sources.synthetic import synthetic_catalog, synthetic_history
 
-    catalog = synthetic_catalog(spark, 80, seed=3)
-    history = synthetic_history(catalog, seed=3, days=60)
+    catalog = made_up_catalog(spark, 80)
+    history = made_up_history(catalog, days=60)
     flat, by_day = f"{scratch}/flat", f"{scratch}/by_day"
     for folder in (flat, by_day):
         catalog.write.parquet(f"{folder}/table_catalog.parquet")
@@ -333,12 +319,11 @@ def test_log_partitioned_by_run_date_gives_the_same_report_and_prunes(spark, scr
 def test_command_line_run_writes_the_report_and_returns_the_headline(spark, scratch):
     from scanwise.__main__ import parse_args, run
     from scanwise.sources import files
-    from scanwise.sources.synthetic import synthetic_catalog, synthetic_history
 
-    catalog = synthetic_catalog(spark, 60, seed=5)
+    catalog = made_up_catalog(spark, 60)
     folder = f"{scratch}/tables"
     catalog.write.parquet(f"{folder}/table_catalog.parquet")
-    synthetic_history(catalog, seed=5).write.parquet(f"{folder}/query_history.parquet")
+    made_up_history(catalog).write.parquet(f"{folder}/query_history.parquet")
     args = parse_args([folder, "--output", f"{scratch}/report", "--size-threshold-gb", "50", "--price-per-tb", "5"])
     headline = run(spark, args)
     policy = AuditPolicy(size_threshold_gb=50.0, price_per_tb=5.0)
@@ -352,12 +337,11 @@ def test_command_line_window_equals_the_recent_audit(spark, scratch):
     from scanwise.__main__ import parse_args, run
     from scanwise.plans import jobs
     from scanwise.sources import files
-    from scanwise.sources.synthetic import synthetic_catalog, synthetic_history
 
-    catalog = synthetic_catalog(spark, 60, seed=9)
+    catalog = made_up_catalog(spark, 60)
     folder = f"{scratch}/tables"
     catalog.write.parquet(f"{folder}/table_catalog.parquet")
-    synthetic_history(catalog, seed=9, days=60).write.parquet(f"{folder}/query_history.parquet")
+    made_up_history(catalog, days=60).write.parquet(f"{folder}/query_history.parquet")
     run(spark, parse_args([folder, "--output", f"{scratch}/report", "--window-days", "31", "--as-of", "2026-07-01"]))
     back = files.read_report_csv(spark, f"{scratch}/report")
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in jobs.recent_history_audit(spark, folder).collect()]

@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from made_up import made_up_catalog, made_up_history
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -16,8 +17,14 @@ from scanwise.model import AUDIT_DATE, CATALOG_SCHEMA, KEY, WINDOW_DAYS
 from scanwise.operators import audit, usage
 from scanwise.plans import jobs
 from scanwise.sources import files
-from scanwise.sources.synthetic import synthetic_catalog, synthetic_history
-from scanwise.streaming.incremental import StreamState, compact_counters, read_counters
+from scanwise.streaming.incremental import (
+    StreamState,
+    accumulate_counters,
+    compact_counters,
+    ingest_deduplicated,
+    read_counters,
+    read_ingested,
+)
 
 
 def lateness_hours():
@@ -29,8 +36,8 @@ def lateness_hours():
 def tables(spark):
     """A generated catalog and log with export times up to twelve days after the run,
     and a few rows delivered twice."""
-    catalog = synthetic_catalog(spark, 120, seed=11)
-    history = synthetic_history(catalog, seed=11, days=40)
+    catalog = made_up_catalog(spark, 120)
+    history = made_up_history(catalog, days=40)
     log = history.withColumn(
         "exported_at",
         F.timestamp_seconds(F.unix_timestamp(F.col("run_date").cast("timestamp")) + lateness_hours() * 3600),
@@ -236,7 +243,7 @@ def test_approx_users_close_to_exact(spark):
         approx.total_queries.alias("a"), exact.total_queries.alias("b"),
     )
     worst = joined.agg(F.max("err"), F.max(F.abs(F.col("a") - F.col("b")))).first()
-    assert worst[0] <= 3 * usage.USER_SKETCH_RSD
+    assert worst[0] <= 0.1
     assert worst[1] == 0
 
 
@@ -253,3 +260,23 @@ def test_approx_quantiles_within_rank_error(spark):
     assert row.unfiltered_rows == n
     assert abs(row.median_bytes - 0.5 * n) <= tolerance
     assert abs(row.p95_bytes - 0.95 * n) <= tolerance
+
+
+def test_files_with_old_dates_are_counted(spark, tables, scratch):
+    import os
+    from pathlib import Path
+
+    _, log = tables
+    arrivals, state = f"{scratch}/arrivals", StreamState(f"{scratch}/state")
+    rows = log.dropDuplicates(["query_id", *KEY])
+    place = Path(arrivals.removeprefix("file:"))
+    for half in (0, 1):
+        before = set(place.glob("*.parquet"))
+        rows.where(F.pmod(F.hash("query_id"), F.lit(2)) == half).repartition(1).write.mode("append").parquet(arrivals)
+        for file in set(place.glob("*.parquet")) - before:
+            days_back = half * 10 * 86400
+            os.utime(file, (file.stat().st_atime, file.stat().st_mtime - days_back))
+        accumulate_counters(spark, arrivals, state)
+        ingest_deduplicated(spark, arrivals, StreamState(f"{scratch}/rows"))
+    assert read_counters(spark, state).agg(F.sum("total_queries")).first()[0] == rows.count()
+    assert read_ingested(spark, StreamState(f"{scratch}/rows")).count() == rows.count()
