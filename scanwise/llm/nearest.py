@@ -6,6 +6,9 @@ just across an interval's border, so a query also visits the neighbouring bucket
 order in which they are likely to hold near vectors: those behind the closest borders first.
 The candidates of all tables are merged and ranked by the exact inner product.
 
+A query first looks into its own bucket of the first table. The worst of the k found there
+sets a floor: whatever scores lower in another bucket can't be an answer and is not passed on.
+
 Vectors are hashed at unit length, where a larger inner product means a smaller distance
 for vectors of similar length; scores are taken on the vectors as given.
 """
@@ -66,7 +69,7 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
 
 
 def _keyed(rows: DataFrame, hashing: Hashing, probes: int) -> DataFrame:
-    """One row for each vector and bucket."""
+    """One row for each vector and bucket; `first` marks the vector's own bucket in the first table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,12 +80,13 @@ def _keyed(rows: DataFrame, hashing: Hashing, probes: int) -> DataFrame:
                     part = same.slice(start, 512)
                     keys = hashing.buckets(_matrix(part.column("vector")), probes).reshape(len(part), -1)
                     owner = pa.array(np.repeat(np.arange(len(part)), keys.shape[1]))
+                    first = np.tile(np.arange(keys.shape[1]) == 0, len(part))
                     yield pa.RecordBatch.from_arrays(
-                        [part.column("id").take(owner), part.column("vector").take(owner), pa.array(keys.ravel() ^ int(size))],
-                        names=["id", "vector", "bucket"],
+                        [part.column("id").take(owner), part.column("vector").take(owner), pa.array(keys.ravel() ^ int(size)), pa.array(first)],
+                        names=["id", "vector", "bucket", "first"],
                     )
 
-    return rows.mapInArrow(run, "id long, vector array<double>, bucket long")
+    return rows.mapInArrow(run, "id long, vector array<double>, bucket long, first boolean")
 
 
 def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -117,7 +121,8 @@ def _best(found: list[np.ndarray], k: int) -> list[np.ndarray]:
 
 
 def _compare(group: pa.Table, k: int) -> Iterator[tuple]:
-    asks = group.column("asks").to_numpy()
+    floors = group.column("floor").to_numpy()
+    asks = ~np.isnan(floors)
     ids, vectors = group.column("id").to_numpy(), group.column("vector").combine_chunks()
     queries, others = np.flatnonzero(asks), np.flatnonzero(~asks)
     if not len(queries) or not len(others):
@@ -132,7 +137,7 @@ def _compare(group: pa.Table, k: int) -> Iterator[tuple]:
         # scores and ids, then score those kept one by one.
         rank = np.lexsort((np.broadcast_to(there_ids, close.shape), -close.round(12)), axis=1)[:, :k]
         score = (here[:, None, :] * there[rank]).sum(-1)
-        real = np.isfinite(np.take_along_axis(close, rank, 1))
+        real = np.isfinite(np.take_along_axis(close, rank, 1)) & (score >= floors[some][:, None])
         yield np.broadcast_to(ids[some][:, None], rank.shape)[real], there_ids[rank][real], score[real]
 
 
@@ -162,9 +167,6 @@ def nearest_neighbours(
     sizes = stored(indexed.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("parts")), "bucket-sizes")
     indexed = indexed.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
     asked = asked.join(sizes, "bucket").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    columns = ["bucket", "part", "id", "vector"]
-    work = indexed.select(*columns, F.lit(False).alias("asks")).union(asked.select(*columns, F.lit(True).alias("asks")))
-    work = work.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, held = [], 0
@@ -181,6 +183,20 @@ def nearest_neighbours(
         if found:
             yield pa.record_batch([pa.array(x) for x in _best(found, k)[0]], names=["query_id", "id", "score"])
 
-    pairs = work.mapInArrow(run, "query_id long, id long, score double").groupBy("query_id", "id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return pairs.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")
+    def search(there: DataFrame, asking: DataFrame) -> DataFrame:
+        columns = ["bucket", "part", "id", "vector"]
+        work = there.select(*columns, F.lit(float("nan")).alias("floor")).union(asking.select(*columns, "floor"))
+        work = work.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
+        return work.mapInArrow(run, "query_id long, id long, score double")
+
+    def best(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.groupBy("query_id", "id").agg(F.max("score").alias("score"))
+        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
+        return pairs.withColumn("rank", rank).where(F.col("rank") <= k)
+
+    lowest = F.lit(float("-inf"))
+    near = stored(best(search(indexed.where("first"), asked.where("first").withColumn("floor", lowest))), "first-neighbours")
+    floors = near.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
+    others = asked.where("not first").join(floors, "id", "left").withColumn("floor", F.coalesce("floor", lowest))
+    found = best(near.select("query_id", "id", "score").union(search(indexed, others)))
+    return found.select("query_id", "rank", F.col("id").alias(id_col), "score")
