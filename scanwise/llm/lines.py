@@ -4,7 +4,8 @@ Lines that differ by at most a few byte edits are found by segments: a line cut
 segment more than the edits allowed keeps at least one of them unchanged in every line
 within reach. Each line is indexed by its segments and length, and looked up by those of
 its substrings that could be a segment of a line of each possible length. Lines that meet
-are compared with a banded bit-parallel edit distance. Of each group of linked lines the
+are compared with a banded bit-parallel edit distance, unless the parities of their byte counts
+already tell them apart, as they do for most lines that merely begin or end alike. Of each group of linked lines the
 first occurrence stays.
 """
 
@@ -22,6 +23,9 @@ from scanwise.llm.components import connected_components
 from scanwise.llm.shingles import BASE, INVERSE, _powers, mixed
 
 BYTES = np.random.default_rng(5).integers(0, 1 << 64, 256, np.uint64)
+#: One of 64 bits for each byte. Over a whole line they give the parity of 64 counts, of which
+#: an edit changes at most two.
+PARITIES = np.uint64(1) << (np.arange(256, dtype=np.uint64) % np.uint64(64))
 
 
 class Lines:
@@ -46,9 +50,14 @@ class Lines:
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * _powers(INVERSE, self.size)[starts])
 
+    def parities(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        sums = np.zeros(len(self.data) + 1, np.uint64)
+        np.bitwise_xor.accumulate(PARITIES[self.data], out=sums[1:])
+        return sums[starts] ^ sums[ends]
+
 
 def segment_keys(lines: Lines, starts: np.ndarray, ends: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
-    """(which lines, keys, looked up?): for every line the keys of its own segments, and those
+    """(which lines, keys, own?): for every line the keys of its own segments, and the others
     under which it looks up lines up to `edits` bytes shorter. A substring can only match a
     segment if the edits before it and after it add up to no more than allowed."""
     length = ends - starts
@@ -62,12 +71,14 @@ def segment_keys(lines: Lines, starts: np.ndarray, ends: np.ndarray, edits: int)
             key = lambda at, rows: mixed(lines.hashes(at, at + size[rows]) + (other[rows] * (edits + 1) + i).astype(np.uint64))
             if shorter == 0:
                 every = np.arange(len(length))
-                yield every, key(starts + begin, every), False
+                yield every, key(starts + begin, every), True
             low, high = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
             for shift in range(low, high + 1):
+                if shorter == shift == 0:
+                    continue  # its own segment
                 at = begin + shift
                 fits = np.flatnonzero((at >= 0) & (at + size <= length))
-                yield fits, key((starts + at)[fits], fits), True
+                yield fits, key((starts + at)[fits], fits), False
 
 
 def within_edits(a: list[bytes], b: list[bytes], edits: int) -> np.ndarray:
@@ -123,21 +134,22 @@ def _passes(texts: DataFrame, least: int, edits: int) -> tuple[DataFrame, DataFr
         for _, lines, long, names in each(batches):
             names, first = np.unique(names, return_index=True)
             starts, ends = lines.starts[long][first], lines.ends[long][first]
-            for rows, found, looks in segment_keys(lines, starts, ends, edits):
-                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(names[rows]), pa.array(np.full(len(rows), looks))], names=["key", "line", "looks"])
+            for rows, found, own in segment_keys(lines, starts, ends, edits):
+                yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(names[rows]), pa.array(np.full(len(rows), own))], names=["key", "line", "own"])
 
     def contents(batches):
         for _, lines, long, names in each(batches):
             names, first = np.unique(names, return_index=True)
-            spans = zip(lines.starts[long][first].tolist(), lines.ends[long][first].tolist())
-            data = lines.data.tobytes()
-            yield pa.record_batch([pa.array(names), pa.array([data[a:b] for a, b in spans], pa.binary())], names=["line", "content"])
+            starts, ends = lines.starts[long][first], lines.ends[long][first]
+            data, parities = lines.data.tobytes(), lines.parities(starts, ends).view(np.int64)
+            parts = pa.array([data[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
+            yield pa.record_batch([pa.array(names), parts, pa.array(parities)], names=["line", "content", "parities"])
 
     kind = texts.schema["id"].dataType.simpleString()
     return (
         texts.mapInArrow(places, f"id {kind}, mark long, number int, line long"),
-        texts.select("text").mapInArrow(keys, "key long, line long, looks boolean"),
-        texts.select("text").mapInArrow(contents, "line long, content binary"),
+        texts.select("text").mapInArrow(keys, "key long, line long, own boolean"),
+        texts.select("text").mapInArrow(contents, "line long, content binary, parities long"),
     )
 
 
@@ -148,7 +160,8 @@ def _linked(pairs: DataFrame, contents: DataFrame, edits: int) -> DataFrame:
                 near = within_edits(block.column("content_a").to_pylist(), block.column("content_b").to_pylist(), edits)
                 yield block.select(["a", "b"]).filter(pa.array(near))
 
-    both = pairs.join(contents.toDF("a", "content_a"), "a").join(contents.toDF("b", "content_b"), "b")
+    text = contents.select("line", "content")
+    both = pairs.join(text.toDF("a", "content_a"), "a").join(text.toDF("b", "content_b"), "b")
     return both.mapInArrow(run, "a long, b long")
 
 
@@ -179,11 +192,13 @@ def find_repeated_lines(
 
     # Only lines that are still in different groups are compared one with another.
     groups = connected_components(links).withColumnRenamed("node", "line")
-    grouped = shared.join(groups, "line", "left").select("key", "line", "looks", F.coalesce("component", "line").alias("component"))
+    grouped = shared.join(groups, "line", "left").select("key", "line", "own", F.coalesce("component", "line").alias("component"))
     mixed_keys = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    grouped = stored(grouped.join(mixed_keys.select("key"), "key"), "open-segments")
-    a, b = grouped.where("looks").alias("a"), grouped.where("not looks").alias("b")
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")))
+    grouped = grouped.join(mixed_keys.select("key"), "key").join(contents.select("line", "parities"), "line")
+    grouped = stored(grouped, "open-segments")
+    a, b = grouped.alias("a"), grouped.where("own").alias("b")
+    alike = F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities"))) <= 2 * edits
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & alike)
     pairs = pairs.select(*pair("a.line", "b.line")).distinct().join(led, ["a", "b"], "left_anti")
     groups = connected_components(links.union(_linked(pairs, contents, edits))).withColumnRenamed("node", "line")
 
