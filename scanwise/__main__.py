@@ -1,13 +1,14 @@
 """Run the rollout audit from the command line or with spark-submit.
 
-    python -m scanwise TABLES_FOLDER --output REPORT_FOLDER
+    python -m scanwise TABLES_FOLDER --output REPORT_FOLDER [--format csv]
         [--size-threshold-gb 10] [--price-per-tb 6.25]
         [--window-days 31 --as-of 2026-07-01]
 
 On a cluster: `spark-submit --py-files scanwise.zip scanwise/__main__.py ...`.
 Reads table_catalog and query_history from TABLES_FOLDER, writes the prioritised
 report as one ordered CSV file into REPORT_FOLDER (which must not exist yet) and
-prints the one-line summary. With --window-days, only queries run from that many
+prints the one-line summary and the first ten tables, both taken from that report. With
+--format csv the tables are CSV exports, in folders of their names. With --window-days, only queries run from that many
 days before --as-of through --as-of count.
 """
 
@@ -26,8 +27,9 @@ from scanwise.sources import files
 
 def parse_args(argv: list[str]) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="scanwise", description="Partition-filter rollout audit.")
-    parser.add_argument("tables", help="folder holding table_catalog.parquet and query_history.parquet")
+    parser.add_argument("tables", help="folder holding table_catalog and query_history")
     parser.add_argument("--output", required=True, help="new folder for the report CSV")
+    parser.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="how the tables are stored")
     parser.add_argument("--size-threshold-gb", type=float, default=DEFAULT_POLICY.size_threshold_gb)
     parser.add_argument("--price-per-tb", type=float, default=DEFAULT_POLICY.price_per_tb)
     parser.add_argument("--window-days", type=int, default=None, help="count only this many days before --as-of")
@@ -36,15 +38,23 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> str:
-    """Write the report and return the headline sentence."""
+    """Write the report and return its headline sentence and first ten tables."""
     policy = AuditPolicy(size_threshold_gb=args.size_threshold_gb, price_per_tb=args.price_per_tb)
-    catalog = files.read_catalog(spark, args.tables)
-    history = files.read_history(spark, args.tables)
+    if args.format == "csv":
+        catalog = files.read_catalog_csv(spark, f"{args.tables}/table_catalog")
+        history = files.read_history_csv(spark, f"{args.tables}/query_history")
+    else:
+        catalog, history = files.read_catalog(spark, args.tables), files.read_history(spark, args.tables)
     if args.window_days is not None:
         history = audit.recent_history(history, args.as_of, args.window_days)
     audited = audit.audited_tables(catalog, history, policy)
     files.write_report_csv(audited.select(*REPORT_COLUMNS), args.output, audit.report_order())
-    return reports.summary_headline(reports.summarize(audited)).first().headline
+    report = files.read_report_csv(spark, args.output)
+    lines = [reports.summary_headline(reports.summarize(report)).first().headline]
+    for row in audit.top_tables(report, 10).orderBy("position").collect():
+        name = ".".join([row.project_id, row.dataset_id, row.table_id])
+        lines.append(f"{row.position}. {name}: {row.risk_class}, USD {row.monthly_savings_usd:,.2f} a month")
+    return "\n".join(lines)
 
 
 def main(argv: list[str] | None = None) -> None:

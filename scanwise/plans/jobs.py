@@ -231,17 +231,11 @@ def report_csv_roundtrip(spark: SparkSession, folder: str, path: str | None = No
 
 
 def metadata_csv_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Export the catalog and the log as CSV folders and count the records written,
-    by reading each folder back with the declared schema."""
+    """Export the catalog and the log as CSV folders; returns how many records each holds."""
     out = out or run_dir(spark, "export")
-    catalog_path, log_path = f"{out}/table_catalog", f"{out}/query_history"
-    files.write_csv_folder(read_catalog(spark, folder), catalog_path)
-    files.write_csv_folder(read_log(spark, folder), log_path)
-    catalog_rows = files.read_catalog_csv(spark, catalog_path).agg(F.count(F.lit(1)).alias("rows"))
-    log_rows = files.read_history_csv(spark, log_path).agg(F.count(F.lit(1)).alias("rows"))
-    return catalog_rows.select(F.lit("table_catalog").alias("table_name"), "rows").unionByName(
-        log_rows.select(F.lit("query_history").alias("table_name"), "rows")
-    )
+    tables = {"table_catalog": read_catalog(spark, folder), "query_history": read_log(spark, folder)}
+    written = [(name, files.write_csv_folder(table, f"{out}/{name}")) for name, table in tables.items()]
+    return spark.createDataFrame(written, "table_name string, rows long")
 
 
 def catalog_csv_ingest(spark: SparkSession, csv_path: str) -> DataFrame:

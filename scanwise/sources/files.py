@@ -8,7 +8,7 @@ instead of silently becoming NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructType
 
@@ -94,8 +94,15 @@ CSV_OPTIONS = {
 }
 
 
-def _csv_reader(spark: SparkSession, schema: StructType):
-    return spark.read.schema(schema).options(**CSV_OPTIONS)
+def every_value_parsed(df: DataFrame) -> DataFrame:
+    """The same rows of a CSV source, with every column parsed. Spark parses only the columns
+    a query needs, so a bad value elsewhere would go unnoticed; this condition, which always
+    holds, needs them all."""
+    return df.where(F.xxhash64(*df.columns) >= F.lit(-(2**63)))
+
+
+def _read_csv(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    return every_value_parsed(spark.read.schema(schema).options(**CSV_OPTIONS).csv(path))
 
 
 def _empty_to_null(df: DataFrame) -> DataFrame:
@@ -113,17 +120,17 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     Fails on a record with a wrong field count, an unparsable value or a header that
     does not name the declared columns.
     """
-    return conform_catalog(_csv_reader(spark, CATALOG_SCHEMA).csv(path))
+    return conform_catalog(_read_csv(spark, CATALOG_SCHEMA, path))
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a query log exported as CSV (nine columns, with exported_at); an empty
     field reads as NULL."""
-    return _empty_to_null(_csv_reader(spark, LOG_SCHEMA).csv(path))
+    return _empty_to_null(_read_csv(spark, LOG_SCHEMA, path))
 
 
 def read_report_csv(spark: SparkSession, path: str) -> DataFrame:
-    return _csv_reader(spark, REPORT_SCHEMA).csv(path)
+    return _read_csv(spark, REPORT_SCHEMA, path)
 
 
 def _export_value(c: Column, data_type) -> Column:
@@ -150,14 +157,17 @@ def _csv_writer(df: DataFrame, mode: str = "errorifexists"):
     )
 
 
-def write_csv_folder(df: DataFrame, path: str) -> None:
-    """Write a table as a folder of UTF-8 CSV part files with a header.
+def write_csv_folder(df: DataFrame, path: str) -> int:
+    """Write a table as a folder of UTF-8 CSV part files with a header; returns the number of
+    records, counted while they are written.
 
     The folder must not exist yet, so nothing already there is replaced. NULL becomes
     an empty field; strings holding commas, quotes or line breaks are quoted so they
     read back intact. Each task writes its own part, so the export is as parallel
     as the table."""
-    _csv_writer(df).csv(path)
+    written = Observation()
+    _csv_writer(df.observe(written, F.count(F.lit(1)).alias("rows"))).csv(path)
+    return written.get["rows"]
 
 
 def write_report_csv(report: DataFrame, path: str, order: list[Column]) -> None:

@@ -16,7 +16,7 @@ Why this survives stops and replays:
 * late rows carry their own run_date and land on it; no watermark drops them.
 
 The counter folder and the checkpoint folder belong together: both live under one
-state folder. To start over, use a new state folder; nothing here deletes state.
+state folder and carry one id, and a run fails if one of them is lost. To start over, use a new state folder; nothing here deletes state.
 
 Counters pile up one folder per micro-batch. `compact_counters` folds every
 committed batch up to the newest into compacted/upto=<n>; readers take the newest
@@ -31,6 +31,7 @@ without queries, so the join to the catalog is a batch join over the counters.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,7 +40,7 @@ from pyspark.sql import functions as F
 from scanwise.model import KEY, LOG_SCHEMA, DEFAULT_POLICY, AuditPolicy
 from scanwise.operators.audit import prioritize, report_from_stats, stats_from_counters, table_daily_counters
 from scanwise.model import REPORT_COLUMNS
-from scanwise.sources.files import CSV_OPTIONS
+from scanwise.sources.files import CSV_OPTIONS, every_value_parsed
 
 IDENTITY = ["query_id", *KEY]
 
@@ -86,7 +87,27 @@ def log_stream(
         reader = reader.options(**CSV_OPTIONS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(log_dir)
+    log = reader.load(log_dir)
+    return every_value_parsed(log) if file_format == "csv" else log
+
+
+def _tie_to_progress(spark: SparkSession, results: str, progress: str) -> None:
+    """Mark a stream's results and its progress with one shared id, and fail if they don't
+    belong together: with its progress lost, a stream would read and count every file again."""
+    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path_of(results).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def names(folder: str) -> set[str]:
+        return {s.getPath().getName() for s in fs.listStatus(path_of(folder))} if fs.exists(path_of(folder)) else set()
+
+    there, seen = names(results), names(progress)
+    mark = lambda found: {n for n in found if n.startswith("_stream-")}
+    if mark(there) != mark(seen) or bool(there) != bool(seen):
+        raise RuntimeError(f"{results} and {progress} do not belong together; start over with a new state folder")
+    if not mark(there):
+        name = f"_stream-{uuid.uuid4().hex}"
+        for folder in (progress, results):
+            fs.create(path_of(folder, name)).close()
 
 
 def accumulate_counters(
@@ -105,6 +126,7 @@ def accumulate_counters(
     folded (see `compact_counters`).
     """
     counters_root = state.counters
+    _tie_to_progress(spark, counters_root, state.checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         daily = table_daily_counters(batch)
@@ -260,6 +282,7 @@ def ingest_deduplicated(
       no month lands whole in one task, without a sampling pass over the batch.
     """
     rows_root = state.rows
+    _tie_to_progress(spark, rows_root, state.checkpoint)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(IDENTITY).withColumn("run_month", _run_month())

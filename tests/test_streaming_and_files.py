@@ -7,12 +7,15 @@ The catalogs and logs here are made up for the tests (drawn by the generators).
 from __future__ import annotations
 
 import datetime as dt
+import shutil
+from pathlib import Path
 
 import pytest
 from made_up import made_up_catalog, made_up_history
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from scanwise.__main__ import parse_args, run
 from scanwise.model import AUDIT_DATE, CATALOG_SCHEMA, KEY, WINDOW_DAYS
 from scanwise.operators import audit, usage
 from scanwise.plans import jobs
@@ -280,3 +283,42 @@ def test_files_with_old_dates_are_counted(spark, tables, scratch):
         ingest_deduplicated(spark, arrivals, StreamState(f"{scratch}/rows"))
     assert read_counters(spark, state).agg(F.sum("total_queries")).first()[0] == rows.count()
     assert read_ingested(spark, StreamState(f"{scratch}/rows")).count() == rows.count()
+
+
+@pytest.mark.parametrize("consume", [jobs.stream_table_day_counters, jobs.history_dedup_ingest])
+def test_batch_without_commit_is_replayed_and_lost_progress_fails(spark, scratch, consume):
+    arrivals, state = f"{scratch}/arrivals", f"{scratch}/state"
+    log = made_up_history(made_up_catalog(spark, 12)).withColumn("exported_at", F.col("run_date").cast("timestamp"))
+    log.repartition(3).write.parquet(arrivals)
+    before = sorted(map(str, consume(spark, arrivals, state, max_files_per_trigger=1).collect()))
+
+    folder = Path(state.removeprefix("file:"))
+    commits = folder / "progress" / "commits"
+    last = max(int(p.name) for p in commits.iterdir() if p.name.isdigit())
+    for part in (str(last), f".{last}.crc"):  # as if the run had ended before its last commit
+        (commits / part).unlink(missing_ok=True)
+    assert sorted(map(str, consume(spark, arrivals, state, max_files_per_trigger=1).collect())) == before
+
+    shutil.copytree(folder, folder.with_name("restored"), ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(RuntimeError, match="do not belong together"):
+        consume(spark, arrivals, f"{scratch}/restored")
+
+
+def test_bad_csv_value_fails_even_in_a_column_not_asked_for(spark, scratch):
+    path = f"{scratch}/catalog"
+    files.write_csv_folder(made_up_catalog(spark, 5).withColumn("size_gb", F.lit("much")), path)
+    with pytest.raises(Exception, match="MALFORMED|malformed|FAILED_READ"):
+        files.read_catalog_csv(spark, path).select("table_id").collect()
+    with pytest.raises(Exception, match="MALFORMED|malformed|FAILED_READ"):
+        files.read_catalog_csv(spark, path).count()
+
+
+def test_command_audits_csv_exports(spark, scratch):
+    catalog = made_up_catalog(spark, 40)
+    log = made_up_history(catalog).withColumn("exported_at", F.col("run_date").cast("timestamp"))
+    assert files.write_csv_folder(catalog, f"{scratch}/in/table_catalog") == catalog.count()
+    files.write_csv_folder(log, f"{scratch}/in/query_history")
+    said = run(spark, parse_args([f"{scratch}/in", "--format", "csv", "--output", f"{scratch}/report"])).splitlines()
+    expected = audit.top_tables(audit.audited_tables(catalog, log), 10).orderBy("position").collect()
+    assert said[0].startswith(f"{audit.eligible_tables(catalog).count()} eligible tables")
+    assert [line.split(":")[0] for line in said[1:]] == [f"{r.position}. {r.project_id}.{r.dataset_id}.{r.table_id}" for r in expected]
