@@ -52,7 +52,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> str:
     report = files.read_report_csv(spark, args.output)
     lines = [reports.summary_headline(reports.summarize(report)).first().headline]
     for row in audit.top_tables(report, 10).orderBy("position").collect():
-        name = ".".join([row.project_id, row.dataset_id, row.table_id])
+        name = ".".join(part or "(none)" for part in (row.project_id, row.dataset_id, row.table_id))
         lines.append(f"{row.position}. {name}: {row.risk_class}, USD {row.monthly_savings_usd:,.2f} a month")
     return "\n".join(lines)
 
