@@ -50,9 +50,10 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_buffer(definition)
-        self.library.encode_special_tokens = True
         steps = json.loads(definition)
-        self.by_word = self._drops_space(steps)
+        #: Marks such as <|endoftext|> have one id wherever they stand; only the library finds them.
+        self.marks = [mark["content"].lower() for mark in steps.get("added_tokens") or []]
+        self.by_word = self._drops_space(steps) and all(re.fullmatch("[!-~]+", mark) for mark in self.marks)
         self.words: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -79,8 +80,9 @@ class WordTokenizer:
         return ids
 
     def _word(self, word: str) -> bytes:
-        if PLAIN.fullmatch(word):
-            ids = b"".join([self._part(p) for p in PARTS.findall(word.lower())])
+        lower = word.lower()
+        if PLAIN.fullmatch(word) and not any(mark in lower for mark in self.marks):
+            ids = b"".join([self._part(p) for p in PARTS.findall(lower)])
         else:
             ids = array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
         self.words[word] = ids

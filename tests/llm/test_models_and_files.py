@@ -42,12 +42,15 @@ def test_character_map_equals_the_library():
 
 
 def test_sequence_files_return_every_token_in_order(documents, tokenizer):
+    from tokenizers import Tokenizer
+
     definition = tokenizer("word_bpe_49k.json")
-    library = token_files.WordTokenizer(definition).library
-    place, index = token_files.write_sequences(documents(*reversed(list(enumerate(ODD)))), definition, end_id=2, length=16)
+    library = Tokenizer.from_buffer(definition)
+    texts = [*ODD, "a <|endoftext|> b", "x<|startoftext|>y<|endoftext|>", "<|EndOfText|> <|StartOfText|>é", "<|endoftext |>"]
+    place, index = token_files.write_sequences(documents(*reversed(list(enumerate(texts)))), definition, end_id=2, length=16)
     found = sorted(token_files.sequence_checksums(place, index).collect())
     start = 0
-    for row, text in zip(found, ODD, strict=True):
+    for row, text in zip(found, texts, strict=True):
         ids = np.array([*library.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(ids))
         start += len(ids)
