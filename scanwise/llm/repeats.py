@@ -89,10 +89,10 @@ def _rows(texts: DataFrame, width: int, settled: bool) -> DataFrame:
                 base = windows.offsets[:-1][owner]
                 columns = {"id": ids, "mark": block.column("mark").to_numpy()[owner], "start": (starts - base).astype(np.int32), "end": (ends - base).astype(np.int32)}
                 if not settled:
-                    columns |= {"digit": digit.view(np.int64), "whole": (whole >> np.uint64(32)).astype(np.uint32).view(np.int32)}
+                    columns |= {"digit": digit.view(np.int64), "whole": whole.view(np.int64)}
                 yield pa.RecordBatch.from_pydict({k: pa.array(v[found]) for k, v in columns.items()})
 
-    return texts.mapInArrow(run, "id long, mark int, start int, end int" + ("" if settled else ", digit long, whole int"))
+    return texts.mapInArrow(run, "id long, mark int, start int, end int" + ("" if settled else ", digit long, whole long"))
 
 
 def _opened(texts: DataFrame, width: int) -> DataFrame:
@@ -158,7 +158,8 @@ def find_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = texts.withColumn("mark", F.hash("text"))
 
     group, same = Window.partitionBy("digit"), Window.partitionBy("digit", "whole")
-    runs = _rows(texts, width, settled=False).withColumn("first", F.min("id").over(same))
+    # Dealt out by the digit alone, the runs travel once for both windows.
+    runs = _rows(texts, width, settled=False).repartition("digit").withColumn("first", F.min("id").over(same))
     runs = runs.withColumn("low", F.min("first").over(group)).withColumn("high", F.max("first").over(group))
     runs = stored(runs.where("low < high or first < id").drop("digit", "whole"), "repeated-runs")
     spans = F.struct("start", "end")

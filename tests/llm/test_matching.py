@@ -114,6 +114,13 @@ def edit_distance(a: bytes, b: bytes) -> int:
     return row[-1]
 
 
+def test_different_strings_around_a_common_one_are_kept(documents):
+    # Made-up strings around a common middle part; half of the bits of their hashes are equal.
+    texts = ["baqpdefcskbljbwbziweemdspyqxqluzfntoextxsbbryiebre", "jimgwfltheeljbwbziweemdspyqxqluzfntoelbjelqshvipks"]
+    found = find_repeated_bytes(documents(*enumerate(texts)).repartition(2, "doc_id"))
+    assert [r.n_removed for r in found.collect()] == [0, 0]
+
+
 @pytest.mark.parametrize("edits", [0, 1, 2, 3])
 def test_edit_distance_in_a_band(edits):
     draw = random.Random(edits)
