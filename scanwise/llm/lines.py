@@ -50,6 +50,12 @@ class Lines:
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mixed((self.sums[ends] - self.sums[starts]) * _powers(INVERSE, self.size)[starts])
 
+    def filled(self) -> np.ndarray:
+        """Whether each line holds more than white space."""
+        signs = np.zeros(len(self.data) + 1, np.int64)
+        np.cumsum((self.data != 32) & ((self.data < 9) | (self.data > 13)), out=signs[1:])
+        return signs[self.ends] > signs[self.starts]
+
     def parities(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.bitwise_xor.accumulate(PARITIES[self.data], out=sums[1:])
@@ -114,31 +120,35 @@ def within_edits(a: list[bytes], b: list[bytes], edits: int) -> np.ndarray:
 
 
 def _passes(texts: DataFrame, least: int, edits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Three tables over the lines of at least `least` bytes: where each occurs, its keys, and
-    its text. A line is named by a hash."""
+    """Three tables: where each line occurs, short blank ones left out, and the keys and the text
+    of those of at least `least` bytes. A line is named by a hash."""
 
     def each(batches: Iterator[pa.RecordBatch]):
         for batch in batches:
             for block in blocks(batch, "text"):
                 lines = Lines(block.column("text"))
                 long = np.flatnonzero(lines.ends - lines.starts >= least)
-                yield block, lines, long, lines.hashes(lines.starts[long], lines.ends[long]).view(np.int64)
+                yield lines, long, lines.hashes(lines.starts[long], lines.ends[long]).view(np.int64)
 
     def places(batches):
-        for block, lines, long, names in each(batches):
-            owner = pa.array(lines.text[long])
-            columns = [block.column("id").take(owner), block.column("mark").take(owner), pa.array(lines.number[long].astype(np.int32)), pa.array(names)]
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "mark", "number", "line"])
+        for batch in batches:
+            for block in blocks(batch, "text"):
+                lines = Lines(block.column("text"))
+                some = np.flatnonzero(lines.filled() | (lines.ends - lines.starts >= least))
+                names = lines.hashes(lines.starts[some], lines.ends[some]).view(np.int64)
+                owner = pa.array(lines.text[some])
+                columns = [block.column("id").take(owner), block.column("mark").take(owner), pa.array(lines.number[some].astype(np.int32)), pa.array(names)]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "mark", "number", "line"])
 
     def keys(batches):
-        for _, lines, long, names in each(batches):
+        for lines, long, names in each(batches):
             names, first = np.unique(names, return_index=True)
             starts, ends = lines.starts[long][first], lines.ends[long][first]
             for rows, found, own in segment_keys(lines, starts, ends, edits):
                 yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(names[rows]), pa.array(np.full(len(rows), own))], names=["key", "line", "own"])
 
     def contents(batches):
-        for _, lines, long, names in each(batches):
+        for lines, long, names in each(batches):
             names, first = np.unique(names, return_index=True)
             starts, ends = lines.starts[long][first], lines.ends[long][first]
             data, parities = lines.data.tobytes(), lines.parities(starts, ends).view(np.int64)
@@ -172,8 +182,8 @@ def find_repeated_lines(
     numbers (from 0) of its lines that go because a line of their group occurs earlier.
 
     Lines are parted by newlines and ordered by document id and place; two are linked if at
-    most `edits` byte edits apart. Lines of fewer than `least` bytes are too short to tell a
-    repetition from chance and always stay. A null or empty text has one empty line. Equal
+    most `edits` byte edits apart. In lines of fewer than `least` bytes a few edits make another
+    line, so only their exact copies are linked, and blank ones always stay. A null or empty text has one empty line. Equal
     rows that repeat an id count once and are judged alike; a null id comes last."""
     texts = docs.select(named(id_col).alias("id"), F.coalesce(named(text_col).cast("string"), F.lit("")).alias("text"))
     texts = texts.withColumn("mark", F.xxhash64("text"))

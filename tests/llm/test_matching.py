@@ -131,19 +131,24 @@ def test_edit_distance_in_a_band(edits):
 
 def test_repeated_lines_match_brute_force(documents):
     rows = made_up_texts(4, 25)
-    long = [(i, k, line.encode()) for i, t in rows for k, line in enumerate((t or "").split("\n")) if len(line.encode()) >= 30]
-    texts = sorted({x[2] for x in long})
-    pairs = [(a, b) for a, b in combinations(texts, 2) if abs(len(a) - len(b)) <= 2]
+    filled = [(i, k, line.encode()) for i, t in rows for k, line in enumerate((t or "").split("\n")) if line.strip() or len(line) >= 30]
+    texts = sorted({x[2] for x in filled})
+    pairs = [(a, b) for a, b in combinations(texts, 2) if min(len(a), len(b)) >= 30 and abs(len(a) - len(b)) <= 2]
     near = within_edits([a for a, _ in pairs], [b for _, b in pairs], 2)
     groups = leaders(texts, [p for p, close in zip(pairs, near) if close])
     met, expected = set(), {i: [] for i, _ in rows}
-    for i, k, line in sorted(long):
+    for i, k, line in sorted(filled):
         expected[i] += [k] if groups[line] in met else []
         met.add(groups[line])
     found = find_repeated_lines(documents(*rows))
     assert {r.doc_id: r.repeated for r in found.collect()} == expected
 
 
+def test_short_lines_go_only_if_they_are_exact_copies(documents):
+    docs = documents((1, "All rights reserved.\n\n \nx"), (2, "a\n\n \nAll rights reserved."), (3, "All rights reserved!\nx"))
+    assert {r.doc_id: r.repeated for r in find_repeated_lines(docs).collect()} == {1: [], 2: [3], 3: [1]}
+
+
 def test_dropping_lines_leaves_other_documents_alone(documents):
     line = "This made-up notice stands in many files."
     docs = documents((1, f"one\n{line}"), (2, f"{line}\ntwo"), (3, line), (4, None), (5, ""), (6, "six"))
