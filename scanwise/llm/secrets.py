@@ -1,6 +1,6 @@
 """Finding credentials in documents, with a random forest that removes false alarms.
 
-Any long string that mixes letters and digits may be a key, but most are checksums, ids or
+Any long string that mixes letters and digits may be a key, as may any value assigned to one, but most are checksums, ids or
 placeholders. What tells them apart is how long they are, how their characters alternate,
 how much of them is plain words, which file they are in and which words stand next to them.
 A forest learns this from findings that people have labelled. All steps are DataFrame
@@ -26,11 +26,36 @@ VALUE = rf"[{SIGNS}]{{{LONG},}}={{0,2}}"
 #: A letter and a digit, or capitals throughout.
 MIXED = rf"[0-9][{SIGNS}]*[A-Za-z]|[A-Za-z][{SIGNS}]*[0-9]|^[A-Z]+$"
 WORD = r"[\p{L}]{2,}"
+#: What stands before an assigned secret: its name, a sign such as = or :, and any quote.
+ASSIGNMENT = r"""(?i)(?:password|passwd|token|secret|key)["'`\]]{0,2}[ \t]*+(?::[ \t]*+[\w.\[\]|]++[ \t]++=|=++>?+|:=?+)[ \t]*+["'`]?"""
+#: Up to the closing quote on the same line, or else up to white space without closing signs.
+ASSIGNED = "|".join(f"(?<={q})(?![ \\t]*+{q})[^{q}\\n]++(?={q})" for q in "\"'`") + r"""|(?!["'`])\S*[^\s"'`,;)}\]]"""
+
+
+def _assigned(docs: DataFrame) -> DataFrame:
+    """Values of any length and signs that are assigned to a password, token, secret or key."""
+    pattern = F.lit(f"{ASSIGNMENT}(?=({ASSIGNED}))")
+    names, values = (F.regexp_extract_all("text", pattern, F.lit(i)) for i in (0, 1))
+    rows = docs.select("id", "path", "text", F.split("text", pattern, -1).alias("between"), names.alias("names"), values.alias("values"))
+    each = rows.select("*", F.posexplode_outer("values").alias("i", "value")).where("i is not null")
+    start = F.aggregate(F.sequence(F.lit(0), "i"), F.lit(0), lambda sum, j: sum + F.length(F.get("between", j)) + F.length(F.get("names", j)))
+    # Without quotes, a further setting such as &name= ends the value.
+    quoted = F.get("names", F.col("i")).rlike("[\"'`]$")
+    value = F.when(quoted, F.col("value")).otherwise(F.regexp_replace("value", r"(?<=.)[&,;][\w.\-]+=.*", ""))
+    each = each.select("id", "path", "text", value.alias("value"), start.alias("start"))
+    spaced = F.translate("text", "\n\t", "  ")
+    head = F.substr(spaced, F.lit(1), F.col("start"))
+    rest = F.substr(spaced, F.col("start") + F.length("value") + 1)
+    return each.select(
+        "id", "path", F.substring_index(head, " ", -5).alias("before"), "value",
+        F.regexp_replace(F.substring_index(rest, " ", 3), "^[^ ]* ?", "").alias("after"),
+        (F.length(head) - F.length(F.translate(head, " ", "")) + 1).alias("at"), F.position(F.col("value"), F.col("text")).alias("first_at"),
+    )
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """Every long run of letters, digits and key signs that may be a secret: id, path, the
-    value, the four words before and the two after it, the value's place among the words of
+    """Every long run of letters, digits and key signs that may be a secret, and every value
+    assigned to a password, token, secret or key, whatever it looks like: id, path, the value, the four words before and the two after it, the value's place among the words of
     the text (from 1) and the character at which it first occurs there."""
     text = F.coalesce(named(text_col).cast("string"), F.lit(""))
     rows = docs.select(
@@ -44,10 +69,12 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     each = rows.select("*", F.explode_outer(long).alias("at")).where("at is not null")
     each = each.select("id", "path", "text", "at", word.alias("word"), near(F.col("at") - 4, F.col("at") - 1).alias("before"), near(F.col("at") + 1, F.col("at") + 2).alias("after"))
     each = each.select("*", F.explode_outer(F.regexp_extract_all("word", F.lit(VALUE), F.lit(0))).alias("value")).where(F.col("value").rlike(MIXED))
-    return each.select(
+    runs = each.select(
         "id", "path", F.concat_ws(" ", "before", F.substr("word", F.lit(1), F.position(F.col("value"), F.col("word")) - 1)).alias("before"), "value", "after",
         "at", F.position(F.col("value"), F.col("text")).alias("first_at"),
     )
+    is_run = F.col("value").rlike(f"^{VALUE}$") & F.col("value").rlike(MIXED)
+    return runs.union(_assigned(rows).where(~is_run))
 
 
 def _features(dictionary: list[str]) -> dict[str, Column]:

@@ -130,6 +130,21 @@ def test_secrets_are_told_from_checksums(spark):
     assert secrets.scan_secrets(docs, learned).where(F.col("is_secret") != (F.col("id") % 2 == 1)).count() == 0
 
 
+def test_assigned_values_are_candidates_whatever_their_length_and_signs(documents):
+    # All passwords and keys below are made up for this test.
+    text = """a b c d e password="Tr0ub4dor3" f g h
+"api_key": "p@ss!w#rd", token = 'correct horse' secret: hunter
+?token=abc&key=d!f password: str = "typed" key = "" password=
+passwd == `x` my_token=0123456789abcdef0123, end"""
+    found = sorted(secrets.candidates(documents((1, text), (2, None), (3, "the key to it"))).collect(), key=lambda r: r.first_at)
+    expected = ["Tr0ub4dor3", "p@ss!w#rd", "correct horse", "hunter", "abc", "d!f", "typed", "x", "0123456789abcdef0123"]
+    assert sorted(r.value for r in found) == sorted(expected)
+    first = next(r for r in found if r.value == "Tr0ub4dor3")
+    assert (first.before, first.after, first.at, first.first_at) == ('b c d e password="', "f g", 6, text.index("Tr0") + 1)
+    words = text.replace("\n", " ").split(" ")
+    assert all(r.value.split(" ")[0] in words[r.at - 1] for r in found)
+
+
 def test_text_blocks_keep_order_and_nulls():
     from scanwise.llm.common import blocks
 
