@@ -27,17 +27,29 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, written once so that it stays the same. Ids
+    can't tell rows apart where they are missing or repeated."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    groups = near_duplicates.group_near_duplicates(docs)
-    others = stored(groups.where("component_id <> doc_id").select("doc_id"), "near-duplicates")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near duplicates. Of rows with equal
+    ids and texts one stays, also if the text is too short to have near duplicates."""
+    rows = numbered(docs)
+    groups = near_duplicates.group_near_duplicates(rows, "_row").withColumn("_group", F.when(F.col("n_shingles") > 0, F.col("component_id")))
+    ids = rows.select("_row", "doc_id", F.xxhash64("text").alias("_mark")).join(groups.select("_row", "_group"), "_row")
+    alone = F.when(F.col("_group").isNull(), F.struct("doc_id", "_mark"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "_row"))
+    kept = stored(ids.groupBy("_group", alone.alias("_alone")).agg(first.alias("first")).select("first._row"), "first-of-groups")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    found = contamination.find_contamination(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(stored(found.where("n_hit > 0").select("doc_id"), "contaminated"), "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    found = contamination.find_contamination(rows, read_table(spark, folder, "benchmark"), "_row")
+    return rows.join(stored(found.where("n_hit > 0").select("_row"), "contaminated"), "_row", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
