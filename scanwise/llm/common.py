@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from scanwise.plans.workspace import run_dir
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20  # tasks need many times this in arrays
 
 
 def named(name: str) -> Column:
@@ -42,12 +42,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def blocks(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """The batch cut so that each piece holds about BLOCK_BYTES of text, or one long text."""
+def blocks(batch: pa.RecordBatch, column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch cut so that each piece holds about `size` bytes of text, or one long text."""
     _, offsets = text_bytes(batch.column(column))
     start = 0
     while start < len(batch):
-        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + BLOCK_BYTES, "right")) - 1)
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
         yield batch.slice(start, end - start)
         start = end
 

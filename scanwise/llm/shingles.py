@@ -30,15 +30,20 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word of all texts, and where each text's words begin."""
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of all texts starts and stops. Words are parted by ASCII white space."""
     word = ~SPACE[data]
     begins, ends = word.copy(), word.copy()
     begins[1:] &= ~word[:-1]
     ends[:-1] &= ~word[1:]
     inner = offsets[(offsets > 0) & (offsets < len(data))]
     begins[inner], ends[inner - 1] = word[inner], word[inner - 1]
-    starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of all texts, and where each text's words begin."""
+    starts, stops = word_spans(data, offsets)
     size = 1 << max(10, int(len(data)).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(LETTERS[data] * _powers(BASE, size)[: len(data)], out=sums[1:])
