@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from scanwise.llm.common import blocks, list_array, named, text_bytes
 
-BLOCK = 32 << 20  # bytes of text whose distinct pieces are encoded together
+BLOCK = 8 << 20  # bytes of text whose distinct pieces are encoded together
 GROUP = 1 << 20  # ids given back to Spark at once
 UNIT = 1 << 31
 NONE = (UNIT - 1) * UNIT  # stands for parts that can't be joined
