@@ -53,8 +53,9 @@ def recent_history(
     return history.where(F.col("run_date").between(F.lit(start), F.lit(as_of)))
 
 
-def counters(history: DataFrame, by: list[str]) -> DataFrame:
-    """Additive query counters grouped by `by`: rows, unfiltered rows, unfiltered bytes.
+def counters(history: DataFrame, by: list[str], *more: Column) -> DataFrame:
+    """Additive query counters grouped by `by`: rows, unfiltered rows, unfiltered bytes; and
+    any further aggregates.
 
     A NULL flag counts only in total_queries; NULL bytes add nothing. Bytes are summed
     as decimal(38,0) so that a very hot table cannot overflow.
@@ -63,6 +64,7 @@ def counters(history: DataFrame, by: list[str]) -> DataFrame:
         F.count(F.lit(1)).alias("total_queries"),
         unfiltered_count().alias("unfiltered_queries"),
         unfiltered_bytes().alias("unfiltered_bytes"),
+        *more,
     )
 
 

@@ -68,7 +68,9 @@ ROLLOUT_REPORT_CUSTOM_POLICY_SQL = _report("50.0", "4500") + f"SELECT {_REPORT_C
 
 _RECENT_HISTORY = "(SELECT * FROM query_history WHERE run_date BETWEEN DATE '2026-05-31' AND DATE '2026-07-01')"
 
-RECENT_HISTORY_SQL = "SELECT * FROM query_history WHERE run_date BETWEEN DATE '2026-05-31' AND DATE '2026-07-01'"
+_LAST_30_DAYS = "(SELECT * FROM query_history WHERE run_date BETWEEN DATE '2026-06-01' AND DATE '2026-07-01')"
+
+RECENT_HISTORY_SQL = "SELECT * FROM " + _LAST_30_DAYS
 
 RECENT_HISTORY_REPORT_SQL = (
     _report(history=_RECENT_HISTORY) + f"SELECT {_REPORT_COLUMNS} FROM ranked ORDER BY {_REPORT_ORDER}"
@@ -505,3 +507,95 @@ AUDIT_HEADLINE_SQL = (
     "eligible_tables, safe_tables, needs_coordination_tables, no_recent_history_tables, safe_savings_usd) "
     "AS headline FROM (" + AUDIT_SUMMARY_SQL + ") AS summary"
 )
+
+# The report of each scenario by a plain comparison of every table with every threshold.
+SCENARIO_ROLLOUT_REPORTS_SQL = _report(threshold="-1e308") + f"""
+, priced AS (
+    SELECT s.scenario_id, r.* EXCLUDE (monthly_savings_usd),
+           CAST((2 * r.unfiltered_bytes * CAST(round(s.price_per_tb * 900) AS BIGINT) + 10000000000000)
+                // 20000000000000 AS DOUBLE) / 100 AS monthly_savings_usd
+    FROM audit_scenarios s JOIN ranked r ON r.size_gb >= s.size_threshold_gb
+)
+SELECT scenario_id, {_REPORT_COLUMNS} FROM priced ORDER BY scenario_id, {_REPORT_ORDER}
+"""
+
+_UNFILTERED_READS = """
+reads AS (
+    SELECT h.query_id, h.user_email, t.step
+    FROM query_history h
+    JOIN tables t ON h.project_id = t.project_id AND h.dataset_id = t.dataset_id AND h.table_id = t.table_id
+    WHERE h.used_partition_filter = false
+)"""
+
+# Distinct jobs and users are counted anew for every position.
+ROLLOUT_BREAKAGE_FORECAST_SQL = _report() + """
+, safe AS (SELECT DISTINCT project_id, dataset_id, table_id, cents FROM ranked WHERE risk_class = 'safe'),
+tables AS (
+    SELECT *, CAST(row_number() OVER (ORDER BY cents DESC, project_id NULLS FIRST, dataset_id NULLS FIRST,
+                                      table_id NULLS FIRST) AS INTEGER) AS step
+    FROM safe
+),""" + _UNFILTERED_READS + """,
+totals AS (
+    SELECT t.step, count(DISTINCT r.query_id) AS jobs, count(DISTINCT r.user_email) AS users
+    FROM tables t LEFT JOIN reads r ON r.step <= t.step GROUP BY t.step
+)
+SELECT t.step AS rollout_position, t.project_id, t.dataset_id, t.table_id,
+       n.jobs - coalesce(b.jobs, 0) AS newly_failing_jobs, n.jobs AS failing_jobs, n.users AS affected_users
+FROM tables t JOIN totals n ON n.step = t.step LEFT JOIN totals b ON b.step = t.step - 1
+"""
+
+RISK_LIMIT_TRADEOFF_SQL = _report() + """
+, tables AS (
+    SELECT DISTINCT project_id, dataset_id, table_id, CAST(pct_unfiltered AS DECIMAL(4,1)) AS step, cents
+    FROM ranked WHERE total_queries > 0
+),""" + _UNFILTERED_READS + """
+SELECT l.step AS max_pct,
+       (SELECT count(*) FROM tables t WHERE t.step <= l.step) AS safe_tables,
+       (SELECT CAST(sum(cents) AS DOUBLE) / 100 FROM tables t WHERE t.step <= l.step) AS monthly_savings_usd,
+       (SELECT count(DISTINCT query_id) FROM reads r WHERE r.step <= l.step) AS failing_jobs,
+       (SELECT count(DISTINCT user_email) FROM reads r WHERE r.step <= l.step) AS affected_users
+FROM (SELECT DISTINCT step FROM tables) l
+"""
+
+IDLE_TABLE_REVIEW_SQL = f"""
+WITH eligible AS (
+    SELECT project_id, dataset_id, table_id, max(last_modified_date) AS changed FROM table_catalog
+    WHERE is_partitioned AND NOT require_partition_filter AND size_gb >= 10.0 GROUP BY ALL
+),
+days AS (
+    SELECT e.*, (SELECT max(run_date) FROM query_history h WHERE h.project_id = e.project_id
+                 AND h.dataset_id = e.dataset_id AND h.table_id = e.table_id) AS last_query_date
+    FROM eligible e
+    WHERE NOT EXISTS (SELECT 1 FROM {_LAST_30_DAYS} h WHERE h.project_id = e.project_id
+                      AND h.dataset_id = e.dataset_id AND h.table_id = e.table_id)
+)
+SELECT d.project_id, d.dataset_id, d.table_id, d.last_query_date,
+       (SELECT min(user_email) FROM query_history h WHERE h.project_id = d.project_id AND h.dataset_id = d.dataset_id
+           AND h.table_id = d.table_id AND h.run_date = d.last_query_date) AS last_user_email,
+       greatest(d.changed, (SELECT max(last_modified_date) FROM table_storage s WHERE s.project_id = d.project_id
+           AND s.dataset_id = d.dataset_id AND s.table_id = d.table_id)) AS last_write_date,
+       (SELECT CAST(sum(size_bytes) AS DECIMAL(38,0)) FROM table_storage s WHERE s.project_id = d.project_id
+           AND s.dataset_id = d.dataset_id AND s.table_id = d.table_id) AS stored_bytes
+FROM days d
+"""
+
+GOVERNANCE_REPORT_SQL = (
+    _report(catalog="(" + BUILD_CATALOG_SQL + ")", history=_LAST_30_DAYS)
+    + f""", per_user AS (
+    SELECT project_id, dataset_id, table_id, user_email, count(*) AS n, coalesce(sum(bytes_processed), 0) AS b
+    FROM {_LAST_30_DAYS} WHERE used_partition_filter = false AND user_email IS NOT NULL GROUP BY ALL
+),
+whom AS (
+    SELECT project_id, dataset_id, table_id, list(user_email ORDER BY b DESC, n DESC, user_email)[1:3] AS contacts
+    FROM per_user GROUP BY ALL
+)
+SELECT r.project_id, r.dataset_id, r.table_id, size_gb, partition_column, total_queries, pct_unfiltered, risk_class,
+       CASE risk_class WHEN 'safe' THEN 'enable' WHEN 'no_recent_history' THEN 'investigate_usage'
+            ELSE 'contact_owner' END AS action,
+       monthly_savings_usd,
+       CASE WHEN risk_class = 'needs_coordination' THEN coalesce(contacts, []) ELSE [] END AS contacts
+FROM ranked r
+LEFT JOIN whom w ON r.project_id = w.project_id AND r.dataset_id = w.dataset_id AND r.table_id = w.table_id
+ORDER BY class_rank, monthly_savings_usd DESC, r.project_id NULLS FIRST, r.dataset_id NULLS FIRST, r.table_id NULLS FIRST
+"""
+)

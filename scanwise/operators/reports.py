@@ -45,11 +45,9 @@ from scanwise.operators.audit import (
     eligible_tables,
     recent_history,
     report_from_stats,
+    stats_from_counters,
 )
 
-# Scenario grids are broadcast in pieces of at most this many rows.
-MAX_BROADCAST_SCENARIOS = 10_000
-
 
 def _cents(report: DataFrame) -> Column:
     """Rounded saving of a report row in integer cents, for exact money sums."""
@@ -162,7 +160,7 @@ def cumulative_rollout_savings(
     safe = audited_tables(catalog, history, policy).where(F.col("risk_class") == SAFE)
     safe = safe.withColumn("_cents", _cents(safe))
     order = [F.col("monthly_savings_usd").desc(), *[F.col(k).asc_nulls_first() for k in KEY]]
-    numbered = number_in_order(safe, order, "queue_position", running_total=("_cents", "_running"))
+    numbered = number_in_order(safe, order, "queue_position", running_totals={"_cents": "_running"})
     return numbered.select(
         "queue_position",
         *KEY,
@@ -204,10 +202,21 @@ def exclusion_reasons(catalog: DataFrame, policy: AuditPolicy = DEFAULT_POLICY)
 # ---------------------------------------------------------------- contacts
 
 
-def _class_keys(catalog: DataFrame, stats: DataFrame, label: str, policy: AuditPolicy) -> DataFrame:
-    """Distinct KEYs of eligible catalog rows whose class under `stats` is `label`."""
-    report = report_from_stats(catalog, stats, policy)
-    return report.where(F.col("risk_class") == label).select(*KEY).distinct()
+def table_users(history: DataFrame) -> DataFrame:
+    """Query counters per table and user_email (exact; NULL one user), with the latest run date
+    of an unfiltered query.
+
+    Both the tables' classes and their users follow from it, so it is written once to the
+    checkpoint folder and the log is read once."""
+    last = F.max(F.when(is_unfiltered(), F.col("run_date"))).alias("last_run_date")
+    return counters(history, [*KEY, "user_email"], last).checkpoint(eager=True)
+
+
+def _users_of_class(catalog: DataFrame, users: DataFrame, label: str, policy: AuditPolicy) -> DataFrame:
+    """Users with unfiltered queries on eligible tables of the class `label`."""
+    report = report_from_stats(catalog, stats_from_counters(users), policy)
+    keys = report.where(F.col("risk_class") == label).select(*KEY).distinct()
+    return users.where("unfiltered_queries > 0").join(keys, KEY, "left_semi")
 
 
 def unfiltered_by_user(history: DataFrame) -> DataFrame:
@@ -226,20 +235,19 @@ def unfiltered_by_user(history: DataFrame) -> DataFrame:
     )
 
 
-def top_scanners(per_user: DataFrame, keys: DataFrame, k: int = 3) -> DataFrame:
-    """The k users of each table in `keys` who scan it most without a partition filter.
+def top_scanners(users: DataFrame, k: int = 3) -> DataFrame:
+    """The k users of each table who scan it most without a partition filter.
 
     Ranked by unfiltered bytes, then unfiltered queries (both descending), then e-mail
     ascending with NULL last. The filter on row_number plans as a WindowGroupLimit,
     which keeps only k rows per table in each partition before and after the shuffle.
     """
-    candidates = per_user.join(keys, KEY, "left_semi")
     rank = Window.partitionBy(*KEY).orderBy(
         F.col("unfiltered_bytes").desc(),
         F.col("unfiltered_queries").desc(),
         F.col("user_email").asc_nulls_last(),
     )
-    ranked = candidates.withColumn("contact_rank", F.row_number().over(rank)).where(F.col("contact_rank") <= k)
+    ranked = users.withColumn("contact_rank", F.row_number().over(rank)).where(F.col("contact_rank") <= k)
     return ranked.select(*KEY, "user_email", "unfiltered_queries", "unfiltered_bytes", "contact_rank")
 
 
@@ -247,8 +255,7 @@ def coordination_contacts(
     catalog: DataFrame, history: DataFrame, policy: AuditPolicy = DEFAULT_POLICY, k: int = 3
 ) -> DataFrame:
     """Top-k unfiltered scanners of every table that needs coordination."""
-    keys = _class_keys(catalog, counters(history, KEY), NEEDS_COORDINATION, policy)
-    return top_scanners(unfiltered_by_user(history), keys, k)
+    return top_scanners(_users_of_class(catalog, table_users(history), NEEDS_COORDINATION, policy), k)
 
 
 def coordination_contacts_recent(
@@ -281,9 +288,8 @@ def safe_table_exceptions(
     catalog: DataFrame, history: DataFrame, policy: AuditPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Users whose unfiltered queries on a safe table will fail after enforcement."""
-    keys = _class_keys(catalog, counters(history, KEY), SAFE, policy)
-    per_user = unfiltered_by_user(history).join(keys, KEY, "left_semi")
-    return per_user.select(*KEY, "user_email", "unfiltered_queries", "last_run_date")
+    users = _users_of_class(catalog, table_users(history), SAFE, policy)
+    return users.select(*KEY, "user_email", "unfiltered_queries", "last_run_date")
 
 
 def governed_table_violations(catalog: DataFrame, history: DataFrame) -> DataFrame:
@@ -394,62 +400,3 @@ def rolling_readiness(
         pct_rounded("unfiltered_queries", "total_queries").alias("pct_unfiltered"),
         risk_class("total_queries", "unfiltered_queries", policy.safe_max_pct).alias("risk_class"),
     )
-
-
-# ---------------------------------------------------------------- scenarios
-
-
-def scenario_sweep(
-    catalog: DataFrame,
-    history: DataFrame,
-    scenarios: DataFrame,
-    policy: AuditPolicy = DEFAULT_POLICY,
-    max_broadcast: int = MAX_BROADCAST_SCENARIOS,
-) -> DataFrame:
-    """The audit summary for every what-if policy (threshold, price) in one pass.
-
-    The log is aggregated once; each catalog row that is partitioned and ungoverned
-    gets its class (which no threshold or price changes) and unfiltered bytes. Each
-    row is then matched to the scenarios whose threshold it reaches and aggregated per
-    scenario on the spot. The grid is only ever broadcast in pieces of at most
-    `max_broadcast` rows: a grid within the bound is broadcast whole; a larger grid
-    is numbered in parallel and cut into consecutive pieces of that size, each
-    broadcast on its own, so no piece grows with the grid and no cartesian product
-    is planned. Scenarios without an eligible table keep zeros.
-    """
-    candidates = report_from_stats(
-        catalog, counters(history, KEY), AuditPolicy(float("-inf"), policy.price_per_tb, policy.safe_max_pct, policy.pruning_factor)
-    ).select("size_gb", "risk_class", "unfiltered_bytes")
-    grid = scenarios.select("scenario_id", "size_threshold_gb", "price_per_tb")
-    n = grid.count()
-    if n <= max_broadcast:
-        pieces = [grid]
-    else:
-        numbered = number_in_order(grid, [F.col("scenario_id").asc_nulls_first()], "_pos")
-        piece = F.floor((F.col("_pos") - F.lit(1)) / F.lit(max_broadcast))
-        pieces = [numbered.where(piece == i).drop("_pos") for i in range((n + max_broadcast - 1) // max_broadcast)]
-    cents = savings_cents("unfiltered_bytes", F.col("price_per_tb"), policy.pruning_factor)
-    per_piece = []
-    for part in pieces:
-        pairs = candidates.join(F.broadcast(part), F.col("size_gb") >= F.col("size_threshold_gb"), "inner")
-        per_piece.append(
-            pairs.groupBy("scenario_id").agg(
-                F.count(F.lit(1)).alias("eligible_tables"),
-                _count_class(SAFE).alias("safe_tables"),
-                _count_class(NEEDS_COORDINATION).alias("needs_coordination_tables"),
-                _count_class(NO_HISTORY).alias("no_recent_history_tables"),
-                F.coalesce(F.sum(F.when(F.col("risk_class") == SAFE, cents)), F.lit(0)).alias("_cents"),
-            )
-        )
-    per_scenario = per_piece[0]
-    for more in per_piece[1:]:
-        per_scenario = per_scenario.unionByName(more)
-    out = grid.select("scenario_id").join(per_scenario, "scenario_id", "left")
-    return out.select(
-        "scenario_id",
-        *[
-            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-            for c in ["eligible_tables", "safe_tables", "needs_coordination_tables", "no_recent_history_tables"]
-        ],
-        cents_to_usd(F.coalesce(F.col("_cents"), F.lit(0))).alias("safe_savings_usd"),
-    )

@@ -8,13 +8,14 @@ the whole job at once, with filters and column pruning pushed into the scans.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanwise.functions.ordering import number_in_place
-from scanwise.model import AUDIT_DATE, DEFAULT_POLICY, REPORT_COLUMNS, WINDOW_DAYS, AuditPolicy
-from scanwise.operators import audit, quality, reports, storage, usage
+from scanwise.model import AUDIT_DATE, DEFAULT_POLICY, KEY, NEEDS_COORDINATION, REPORT_COLUMNS, WINDOW_DAYS, AuditPolicy
+from scanwise.operators import audit, quality, reports, rollout, scenarios, storage, usage
 from scanwise.plans.workspace import run_dir
 from scanwise.sources import files
 from scanwise.sources.files import read_catalog, read_history, read_log, read_scenarios, read_storage
@@ -79,7 +80,8 @@ def class_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recent_history(spark: SparkSession, folder: str) -> DataFrame:
-    return audit.recent_history(read_log(spark, folder), AUDIT_DATE, WINDOW_DAYS)
+    """The log of the 30 days before the audit date, that date included."""
+    return audit.recent_history(read_log(spark, folder), AUDIT_DATE, 30)
 
 
 def recent_history_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,7 +175,32 @@ def duplicate_history_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scenario_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.scenario_sweep(read_catalog(spark, folder), read_history(spark, folder), read_scenarios(spark, folder))
+    return scenarios.scenario_sweep(read_catalog(spark, folder), read_history(spark, folder), read_scenarios(spark, folder))
+
+
+def scenario_rollout_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """The rollout report under every threshold and price of the scenario table."""
+    return scenarios.scenario_rollout_reports(read_catalog(spark, folder), read_history(spark, folder), read_scenarios(spark, folder))
+
+
+def rollout_breakage_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Jobs that fail and users that are hit as the safe tables are switched on."""
+    return rollout.rollout_breakage_forecast(read_catalog(spark, folder), read_history(spark, folder))
+
+
+def risk_limit_tradeoff(spark: SparkSession, folder: str) -> DataFrame:
+    """What each limit on the share of unfiltered queries saves and breaks."""
+    return rollout.risk_limit_tradeoff(read_catalog(spark, folder), read_history(spark, folder))
+
+
+def idle_table_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Eligible tables that nobody queried in the 30 days before the audit date."""
+    return rollout.idle_table_review(read_catalog(spark, folder), read_history(spark, folder), read_storage(spark, folder))
+
+
+def coordination_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables needing coordination, grouped by the jobs that scan them together."""
+    return rollout.coordination_groups(read_catalog(spark, folder), read_history(spark, folder))
 
 
 def dataset_rollout_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,19 +242,74 @@ def table_user_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- files
 
 
-def report_csv_roundtrip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Write the ordered report as one CSV file, read it back, number the records.
+@dataclass(frozen=True)
+class AuditRun:
+    """What one run of the audit gives: the report as written, in its order and with the line of
+    each row, the one-row summary and the first ten rows."""
+
+    report: DataFrame
+    summary: DataFrame
+    top: DataFrame
+
+
+def run_audit(catalog: DataFrame, history: DataFrame, report_path: str, policy: AuditPolicy = DEFAULT_POLICY) -> AuditRun:
+    """Audit the tables and write the ordered report as one CSV file, replacing an earlier one.
 
-    The file is read in file order (a single file's splits are read in offset order)
-    and numbered by `number_in_place`, so `line` is the record's position after the
-    header.
+    The log is read once: everything else is taken from the written file. It is read in file
+    order (a single file's splits are read in offset order) and numbered by `number_in_place`.
     """
+    audited = audit.audited_tables(catalog, history, policy)
+    path = files.write_report_csv(audited.select(*REPORT_COLUMNS), report_path, audit.report_order())
+    report = number_in_place(files.read_report_csv(catalog.sparkSession, path), "line").select("line", *REPORT_COLUMNS)
+    return AuditRun(report, reports.summarize(report), audit.top_tables(report, 10))
+
+
+def audit_from_csv_exports(
+    spark: SparkSession, catalog_csv: str, history_csv: str, report_path: str, policy: AuditPolicy = DEFAULT_POLICY
+) -> AuditRun:
+    """The whole audit on CSV exports of the catalog and the log (files or folders of files).
+    A malformed record or a value that can't be parsed, in whichever column, fails the run."""
+    return run_audit(files.read_catalog_csv(spark, catalog_csv), files.read_history_csv(spark, history_csv), report_path, policy)
+
+
+def report_csv_roundtrip(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The ordered report written as one CSV file and read back, with each record's position."""
     path = path or f"{run_dir(spark, 'report')}/rollout_report"
-    report = audit.audited_tables(read_catalog(spark, folder), read_history(spark, folder))
-    files.write_report_csv(report.select(*REPORT_COLUMNS), path, audit.report_order())
-    back = files.read_report_csv(spark, path)
-    numbered = number_in_place(back, "line")
-    return numbered.select("line", *REPORT_COLUMNS)
+    return run_audit(read_catalog(spark, folder), read_history(spark, folder), path).report
+
+
+@dataclass(frozen=True)
+class GovernanceRun:
+    """The monthly report with actions and contacts, and its one-row summary."""
+
+    report: DataFrame
+    summary: DataFrame
+
+
+def run_governance(
+    spark: SparkSession,
+    folder: str,
+    report_path: str,
+    contacts_path: str,
+    as_of: dt.date = AUDIT_DATE,
+    days: int = 30,
+    policy: AuditPolicy = DEFAULT_POLICY,
+) -> GovernanceRun:
+    """The monthly run: sizes from storage, queries of the `days` days up to as_of. Writes the
+    ordered report as one CSV file, and another with a row for each contact of each table that
+    needs coordination (one without contact if none is known), each replacing an earlier one."""
+    tables = read_catalog(spark, folder), read_history(spark, folder), read_storage(spark, folder)
+    report = rollout.governance_report(*tables, as_of, days, policy).checkpoint(eager=True)
+    files.write_report_csv(report.drop("contacts"), report_path, audit.report_order())
+    whom = report.where(F.col("risk_class") == NEEDS_COORDINATION).select(*KEY, F.posexplode_outer("contacts").alias("rank", "user_email"))
+    files.write_report_csv(whom.withColumn("rank", F.col("rank") + 1), contacts_path, [*[F.col(k).asc_nulls_first() for k in KEY], F.col("rank")])
+    return GovernanceRun(report, reports.summarize(report))
+
+
+def governance_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly report, its files kept with the session's other written files."""
+    out = run_dir(spark, "governance")
+    return run_governance(spark, folder, f"{out}/report", f"{out}/contacts").report
 
 
 def metadata_csv_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -281,18 +363,11 @@ def incremental_recent_audit(
 
 
 def stream_table_day_counters(
-    spark: SparkSession,
-    log_dir: str,
-    state_root: str,
-    max_files_per_trigger: int | None = None,
-    compact_every: int | None = 50,
+    spark: SparkSession, log_dir: str, state_root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Per-table, per-day counters maintained from the arriving log files; every
-    `compact_every` batches the counters are folded into one compacted folder."""
+    """Per-table, per-day counters maintained from the arriving log files."""
     state = StreamState(state_root)
-    accumulate_counters(
-        spark, log_dir, state, max_files_per_trigger=max_files_per_trigger, compact_every=compact_every
-    )
+    accumulate_counters(spark, log_dir, state, max_files_per_trigger=max_files_per_trigger)
     return read_counters(spark, state)
 
 

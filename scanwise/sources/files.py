@@ -20,6 +20,7 @@ from scanwise.model import (
     SCENARIO_SCHEMA,
     STORAGE_SCHEMA,
 )
+from scanwise.sources.publishing import new_version, newest
 
 # Exported dates are ISO days and timestamps ISO-8601 in UTC with microseconds.
 DATE_FORMAT = "yyyy-MM-dd"
@@ -102,6 +103,7 @@ def every_value_parsed(df: DataFrame) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    path = newest(spark, path)
     return every_value_parsed(spark.read.schema(schema).options(**CSV_OPTIONS).csv(path))
 
 
@@ -141,10 +143,10 @@ def _export_value(c: Column, data_type) -> Column:
     return c
 
 
-def _csv_writer(df: DataFrame, mode: str = "errorifexists"):
+def _csv_writer(df: DataFrame):
     exported = df.select(*[_export_value(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
     return (
-        exported.write.mode(mode)
+        exported.write
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("quoteAll", False)
@@ -158,23 +160,26 @@ def _csv_writer(df: DataFrame, mode: str = "errorifexists"):
 
 
 def write_csv_folder(df: DataFrame, path: str) -> int:
-    """Write a table as a folder of UTF-8 CSV part files with a header; returns the number of
-    records, counted while they are written.
+    """Write a table as UTF-8 CSV part files with a header; returns the number of records,
+    counted while they are written.
 
-    The folder must not exist yet, so nothing already there is replaced. NULL becomes
-    an empty field; strings holding commas, quotes or line breaks are quoted so they
-    read back intact. Each task writes its own part, so the export is as parallel
-    as the table."""
+    The folder gets a new version, which replaces an earlier export for all readers (see
+    `publishing`). NULL becomes an empty field; strings holding commas, quotes or line breaks
+    are quoted so they read back intact. Each task writes its own part, so the export is as
+    parallel as the table."""
     written = Observation()
-    _csv_writer(df.observe(written, F.count(F.lit(1)).alias("rows"))).csv(path)
+    _csv_writer(df.observe(written, F.count(F.lit(1)).alias("rows"))).csv(new_version(df.sparkSession, path))
     return written.get["rows"]
 
 
-def write_report_csv(report: DataFrame, path: str, order: list[Column]) -> None:
-    """Write the ordered report as one CSV data file with a header into a folder that
-    must not exist yet; missing parent folders are created.
+def write_report_csv(report: DataFrame, path: str, order: list[Column]) -> str:
+    """Write the ordered report as one CSV data file with a header, as a new version in the
+    folder `path`, which replaces an earlier report; returns the version's own path. Missing
+    parent folders are created.
 
     A single ordered file needs a single writer task, so only the report, which has
     one row per eligible table, goes through it, never the query log.
     """
-    _csv_writer(report.repartition(1).sortWithinPartitions(*order)).csv(path)
+    version = new_version(report.sparkSession, path)
+    _csv_writer(report.repartition(1).sortWithinPartitions(*order)).csv(version)
+    return version

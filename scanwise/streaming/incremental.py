@@ -18,10 +18,11 @@ Why this survives stops and replays:
 The counter folder and the checkpoint folder belong together: both live under one
 state folder and carry one id, and a run fails if one of them is lost. To start over, use a new state folder; nothing here deletes state.
 
-Counters pile up one folder per micro-batch. `compact_counters` folds every
-committed batch up to the newest into compacted/upto=<n>; readers take the newest
-fold whose write committed (its _SUCCESS marker) plus the batches after it, so a
-compaction that stops halfway is simply ignored and nothing is counted twice.
+Counters pile up one folder per micro-batch, so every so many batches they are folded into
+compacted/upto=<n>. Where the folds lie follows from the batch numbers, and the newest batch
+from the stream's own list of commits, which Spark keeps short. A run therefore opens one fold
+and the batches after it by name and never lists the old ones. A fold that stopped halfway has
+no _SUCCESS marker and is ignored.
 
 The report is rebuilt from the counters after a trigger finishes. A static table
 cannot be outer-joined to a stream, and every eligible table must appear even
@@ -33,8 +34,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanwise.model import KEY, LOG_SCHEMA, DEFAULT_POLICY, AuditPolicy
@@ -47,9 +50,11 @@ IDENTITY = ["query_id", *KEY]
 
 @dataclass(frozen=True)
 class StreamState:
-    """The folders of one incremental job: its counters (or ingested rows) and its progress."""
+    """The folders of one incremental job: its counters (or ingested rows) and its progress.
+    Counters are folded after every `fold_every` batches."""
 
     root: str
+    fold_every: int = 50
 
     @property
     def counters(self) -> str:
@@ -91,23 +96,41 @@ def log_stream(
     return every_value_parsed(log) if file_format == "csv" else log
 
 
+def _names(spark: SparkSession, folder: str) -> set[str]:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {status.getPath().getName() for status in fs.listStatus(path)} if fs.exists(path) else set()
+
+
+def _exists(spark: SparkSession, name: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def _tie_to_progress(spark: SparkSession, results: str, progress: str) -> None:
     """Mark a stream's results and its progress with one shared id, and fail if they don't
     belong together: with its progress lost, a stream would read and count every file again."""
-    path_of = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    fs = path_of(results).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def names(folder: str) -> set[str]:
-        return {s.getPath().getName() for s in fs.listStatus(path_of(folder))} if fs.exists(path_of(folder)) else set()
-
-    there, seen = names(results), names(progress)
-    mark = lambda found: {n for n in found if n.startswith("_stream-")}
-    if mark(there) != mark(seen) or bool(there) != bool(seen):
+    marks = [_names(spark, f"{folder}/_stream") for folder in (results, progress)]
+    # Only a new stream has no marks, so the folders are listed only while they are empty.
+    if marks[0] != marks[1] or not marks[0] and (_names(spark, results) or _names(spark, progress)):
         raise RuntimeError(f"{results} and {progress} do not belong together; start over with a new state folder")
-    if not mark(there):
-        name = f"_stream-{uuid.uuid4().hex}"
+    if not marks[0]:
+        name = uuid.uuid4().hex
         for folder in (progress, results):
-            fs.create(path_of(folder, name)).close()
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder}/_stream", name)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path).close()
+
+
+def _last_batch(spark: SparkSession, state: StreamState) -> int:
+    """The newest committed batch, -1 if there is none."""
+    return max((int(name) for name in _names(spark, f"{state.checkpoint}/commits") if name.isdigit()), default=-1)
+
+
+def _newest_fold(spark: SparkSession, state: StreamState, last: int) -> int:
+    """The last batch of the newest complete fold up to batch `last`, -1 if there is none."""
+    every = state.fold_every
+    ends = range((last + 1) // every * every - 1, -1, -every)
+    return next((end for end in ends if _exists(spark, f"{state.compacted}/upto={end}/_SUCCESS")), -1)
 
 
 def accumulate_counters(
@@ -116,14 +139,12 @@ def accumulate_counters(
     state: StreamState,
     file_format: str = "parquet",
     max_files_per_trigger: int | None = None,
-    compact_every: int | None = 50,
 ) -> None:
     """Consume every log file available now and write per-batch counters.
 
     Runs the stream with trigger(availableNow=True) and returns when all files seen
     at the start have been processed; call it again when more files have arrived.
-    Once `compact_every` batches have accumulated since the last fold, they are
-    folded (see `compact_counters`).
+    Complete groups of batches are folded afterwards (see `compact_counters`).
     """
     counters_root = state.counters
     _tie_to_progress(spark, counters_root, state.checkpoint)
@@ -140,11 +161,7 @@ def accumulate_counters(
         .start()
     )
     query.awaitTermination()
-    if compact_every:
-        folds = _children(spark, state.compacted, "upto=", "_SUCCESS")
-        newer = [b for b in _children(spark, state.counters, "batch_id=") if not folds or b > max(folds)]
-        if len(newer) >= compact_every:
-            compact_counters(spark, state)
+    compact_counters(spark, state)
 
 
 COUNTER_SCHEMA = (
@@ -153,22 +170,6 @@ COUNTER_SCHEMA = (
 )
 
 
-def _children(spark: SparkSession, folder: str, prefix: str, marker: str | None = None) -> list[int]:
-    """The n of sub-folders `<prefix><n>` of `folder` (holding `marker` if given)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    found = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
-            if marker is None or fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), marker)):
-                found.append(int(name[len(prefix):]))
-    return found
-
-
 def _sum_counters(df: DataFrame) -> DataFrame:
     return df.groupBy(*KEY, "run_date").agg(
         F.sum("total_queries").cast("long").alias("total_queries"),
@@ -178,45 +179,25 @@ def _sum_counters(df: DataFrame) -> DataFrame:
 
 
 def read_counters(spark: SparkSession, state: StreamState, upto: int | None = None) -> DataFrame:
-    """Per-table, per-day counters summed over all written batches (up to batch `upto`).
-
-    Reads the newest committed fold and the batch folders after it; the batch_id
-    filter prunes the folders the fold already holds.
-    """
-    folds = _children(spark, state.compacted, "upto=", "_SUCCESS")
-    fold = max(folds) if folds else None
-    parts = []
-    if fold is not None:
-        parts.append(spark.read.schema(COUNTER_SCHEMA).parquet(f"{state.compacted}/upto={fold}"))
-    batches = _children(spark, state.counters, "batch_id=")
-    if batches:
-        written = spark.read.schema(f"{COUNTER_SCHEMA}, batch_id bigint").parquet(state.counters)
-        if fold is not None:
-            written = written.where(F.col("batch_id") > F.lit(fold))
-        if upto is not None:
-            written = written.where(F.col("batch_id") <= F.lit(upto))
-        parts.append(written.drop("batch_id"))
-    if not parts:
-        parts.append(spark.createDataFrame([], COUNTER_SCHEMA))
-    combined = parts[0]
-    for more in parts[1:]:
-        combined = combined.unionByName(more)
-    return _sum_counters(combined)
+    """Per-table, per-day counters summed over all committed batches (up to batch `upto`)."""
+    last = _last_batch(spark, state) if upto is None else upto
+    fold = _newest_fold(spark, state, last)
+    folders = [f"{state.compacted}/upto={fold}"] * (fold >= 0) + [f"{state.counters}/batch_id={n}" for n in range(fold + 1, last + 1)]
+    if not folders:
+        return spark.createDataFrame([], COUNTER_SCHEMA)
+    return _sum_counters(spark.read.schema(COUNTER_SCHEMA).parquet(*folders))
 
 
 def compact_counters(spark: SparkSession, state: StreamState) -> int | None:
-    """Fold the counters of every batch written so far into one compacted folder.
+    """Fold the counters up to the last complete group of `fold_every` batches into one folder.
 
-    Call it between triggers (never while the stream runs), so every batch folder
-    belongs to a committed batch. Returns the last batch folded, or None when there
-    was nothing new. Earlier folds and batch folders stay where they are; readers
-    no longer open them.
+    Only committed batches are folded. Returns the last batch folded, or None when there was
+    nothing new. Earlier folds and batch folders stay where they are; readers no longer open them.
     """
-    batches = _children(spark, state.counters, "batch_id=")
-    folds = _children(spark, state.compacted, "upto=", "_SUCCESS")
-    if not batches or (folds and max(batches) <= max(folds)):
+    last = _last_batch(spark, state)
+    upto = (last + 1) // state.fold_every * state.fold_every - 1
+    if upto < 0 or _newest_fold(spark, state, last) == upto:
         return None
-    upto = max(batches)
     read_counters(spark, state, upto).write.mode("overwrite").parquet(f"{state.compacted}/upto={upto}")
     return upto
 
@@ -245,11 +226,14 @@ def _run_month(run_date: str = "run_date"):
     return F.coalesce((F.year(run_date) * 100 + F.month(run_date)).cast("int"), F.lit(0))
 
 
+def _same_row(a: DataFrame, b: DataFrame) -> Column:
+    """Equal identities, NULL equal to NULL, in the same month."""
+    return reduce(and_, [a[c].eqNullSafe(b[c]) for c in IDENTITY], a["run_month"] == b["run_month"])
+
+
 def _read_rows(spark: SparkSession, state: StreamState) -> DataFrame | None:
     """The rows written so far (partition columns run_month and batch_id), or None."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(state.rows)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+    if not _exists(spark, state.rows):
         return None
     return spark.read.schema(_ingested_schema()).parquet(state.rows)
 
@@ -269,6 +253,10 @@ def ingest_deduplicated(
     all earlier batches, and what is new is written under
     run_month=<yyyymm>/batch_id=<n>.
 
+    * Of the rows written earlier, only those that the batch holds again take part in
+      the anti-join. They are found by a semi-join with the batch, which Spark sends
+      to the written rows if it is small enough, so that these are read but not shuffled.
+
     * Copies may arrive any time later, in any order: nothing is judged late, and no
       state store grows with the log; the written table is the only state.
     * The anti-join also matches on the run month, the table's top partition column.
@@ -292,10 +280,8 @@ def ingest_deduplicated(
             earlier = earlier.where(
                 (F.col("batch_id") < F.lit(batch_id)) & F.col("run_month").isin(months)
             ).select(*IDENTITY, "run_month")
-            cond = fresh["run_month"] == earlier["run_month"]
-            for c in IDENTITY:
-                cond = cond & fresh[c].eqNullSafe(earlier[c])
-            fresh = fresh.join(earlier, cond, "left_anti")
+            again = earlier.join(fresh.select(*earlier.columns), _same_row(earlier, fresh), "left_semi").distinct()
+            fresh = fresh.join(again, _same_row(fresh, again), "left_anti")
         (
             fresh.hint("rebalance", "run_month")
             .withColumn("batch_id", F.lit(batch_id).cast("long"))

@@ -29,6 +29,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, decimal.Decimal):
         return int(v) if v == v.to_integral_value() else float(v)
+    if isinstance(v, list):
+        return tuple(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

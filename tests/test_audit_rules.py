@@ -263,26 +263,6 @@ def test_repartitioning_changes_nothing(mixed):
     assert report_rows(catalog, history) == report_rows(catalog.repartition(3), history.repartition(5, "query_id"))
 
 
-def test_scenario_sweep_rows_equal_separate_audits(mixed, spark):
-    catalog, history = mixed
-    grid = [(1, 0.0, 6.25, "a"), (2, 50.0, 5.0, "b"), (3, 100.0, 6.25, "c"), (4, 1e9, 6.25, "none")]
-    scenarios = spark.createDataFrame(grid, "scenario_id long, size_threshold_gb double, price_per_tb double, label string")
-    swept = {r.scenario_id: r.asDict() for r in reports.scenario_sweep(catalog, history, scenarios).collect()}
-    for sid, threshold, price, _ in grid:
-        alone = reports.audit_summary(catalog, history, AuditPolicy(size_threshold_gb=threshold, price_per_tb=price)).first().asDict()
-        assert {k: v for k, v in swept[sid].items() if k != "scenario_id"} == alone
-
-
-def test_scenario_sweep_in_broadcast_pieces_equals_whole(mixed, spark):
-    catalog, history = mixed
-    grid = [(i, float(t), p, "x") for i, (t, p) in enumerate(
-        [(0, 6.25), (10, 5.0), (25, 6.25), (50, 1.0), (100, 6.25), (400, 5.0), (1e9, 6.25)], start=1)]
-    scenarios = spark.createDataFrame(grid, "scenario_id long, size_threshold_gb double, price_per_tb double, label string")
-    whole = sorted(tuple(r) for r in reports.scenario_sweep(catalog, history, scenarios).collect())
-    pieces = sorted(tuple(r) for r in reports.scenario_sweep(catalog, history, scenarios, max_broadcast=3).collect())
-    assert pieces == whole and len(whole) == len(grid)
-
-
 # ---------------------------------------------------------------- plans
 
 

@@ -49,6 +49,11 @@ CASES = {
     "orphan_history_tables": (jobs.orphan_history_tables, sql.ORPHAN_HISTORY_TABLES_SQL, False),
     "duplicate_history_rows": (jobs.duplicate_history_rows, sql.DUPLICATE_HISTORY_ROWS_SQL, False),
     "scenario_sweep": (jobs.scenario_sweep, sql.SCENARIO_SWEEP_SQL, False),
+    "scenario_rollout_reports": (jobs.scenario_rollout_reports, sql.SCENARIO_ROLLOUT_REPORTS_SQL, False),
+    "rollout_breakage_forecast": (jobs.rollout_breakage_forecast, sql.ROLLOUT_BREAKAGE_FORECAST_SQL, False),
+    "risk_limit_tradeoff": (jobs.risk_limit_tradeoff, sql.RISK_LIMIT_TRADEOFF_SQL, False),
+    "idle_table_review": (jobs.idle_table_review, sql.IDLE_TABLE_REVIEW_SQL, False),
+    "governance_run": (jobs.governance_run, sql.GOVERNANCE_REPORT_SQL, False),
     "user_unfiltered_spend": (jobs.user_unfiltered_spend, sql.USER_UNFILTERED_SPEND_SQL, False),
     "daily_unfiltered_trend": (jobs.daily_unfiltered_trend, sql.DAILY_UNFILTERED_TREND_SQL, False),
     "table_daily_counters": (jobs.table_daily_counters, sql.TABLE_DAILY_COUNTERS_SQL, False),

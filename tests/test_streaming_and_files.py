@@ -94,27 +94,23 @@ def test_incremental_window_equals_batch_window(spark, tables, scratch):
     assert got == as_rows(audit.rollout_report(files.read_catalog(spark, folder), recent))
 
 
-def test_compaction_changes_no_counter(spark, tables, scratch):
+def test_folding_changes_no_counter_and_spares_old_batches(spark, tables, scratch):
     _, log = tables
-    arrivals, state = f"{scratch}/arrivals", StreamState(f"{scratch}/state")
+    arrivals, state = f"{scratch}/arrivals", StreamState(f"{scratch}/state", fold_every=2)
     want = audit.table_daily_counters(files.conform_history(log))
-    waves_ = waves(log)
-    for i, (lo, hi) in enumerate(waves_):
+    for lo, hi in waves(log):
         deliver(log, arrivals, lo, hi)
-        jobs.stream_table_day_counters(spark, arrivals, state.root, max_files_per_trigger=1)
-        if i == 0:
-            assert compact_counters(spark, state) is not None
-            assert compact_counters(spark, state) is None
+        accumulate_counters(spark, arrivals, state, max_files_per_trigger=1)
+    assert compact_counters(spark, state) is None  # done after each run
+    same = lambda got: got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    opened = read_counters(spark, state).inputFiles()
+    assert same(read_counters(spark, state)) and len({f.rsplit("/", 2)[1] for f in opened}) <= 2
+    assert same(read_counters(spark, StreamState(state.root)))  # without a fold, from all batches
     # A fold whose write never committed is ignored.
-    spark.createDataFrame([], "x int").write.parquet(f"{state.compacted}/upto=999")
-    spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.get(
-        spark.sparkContext._jsc.hadoopConfiguration()
-    ).delete(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{state.compacted}/upto=999/_SUCCESS"), False)
-    got = read_counters(spark, state)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert compact_counters(spark, state) is not None
-    got = read_counters(spark, state)
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    newest = max(Path(f"{state.compacted}".removeprefix("file:")).iterdir(), key=lambda p: int(p.name.partition("=")[2]))
+    (newest / "_SUCCESS").unlink()
+    assert same(read_counters(spark, state))
+    assert compact_counters(spark, state) is not None and same(read_counters(spark, state))
 
 
 def test_dedup_ingest_holds_each_row_once_despite_redelivery(spark, tables, scratch):
@@ -151,8 +147,7 @@ def test_stream_counters_equal_batch_counters(spark, tables, scratch):
     arrivals, state = f"{scratch}/arrivals", f"{scratch}/state"
     for lo, hi in waves(log):
         deliver(log, arrivals, lo, hi)
-        got = jobs.stream_table_day_counters(spark, arrivals, state, max_files_per_trigger=1, compact_every=2)
-    assert compact_counters(spark, StreamState(state)) is None  # already folded by the job
+        got = jobs.stream_table_day_counters(spark, arrivals, state, max_files_per_trigger=1)
     want = audit.table_daily_counters(files.conform_history(log))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -174,10 +169,21 @@ def test_catalog_csv_round_trip_keeps_odd_values(spark, scratch):
     assert sorted(as_rows(back), key=repr) == sorted(as_rows(files.conform_catalog(catalog)), key=repr)
 
 
-def test_csv_export_never_replaces_an_existing_folder(spark, scratch):
+def test_a_later_export_replaces_the_earlier_one(spark, scratch):
+    first, second = made_up_catalog(spark, 8), made_up_catalog(spark, 3)
+    for catalog in (first, second):
+        files.write_csv_folder(catalog, f"{scratch}/catalog")
+        back = files.read_catalog_csv(spark, f"{scratch}/catalog")
+        assert sorted(as_rows(back)) == sorted(as_rows(catalog))
+    # A write that stopped halfway changes nothing for readers.
+    spark.createDataFrame([("half",)], "v string").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").text(f"{scratch}/catalog/version=3")
+    assert files.read_catalog_csv(spark, f"{scratch}/catalog").count() == 3
+
+
+def test_a_folder_with_other_files_is_refused(spark, scratch):
     path = f"{scratch}/taken"
     spark.createDataFrame([("keep",)], "v string").write.text(path)
-    with pytest.raises(Exception):
+    with pytest.raises(FileExistsError, match="no versions"):
         files.write_csv_folder(spark.createDataFrame([("new",)], "v string"), path)
     assert [r.value for r in spark.read.text(path).collect()] == ["keep"]
 
@@ -212,7 +218,7 @@ def test_report_csv_is_one_ordered_file(spark, tables, scratch):
     got = back.orderBy("line").collect()
     assert [r.line for r in got] == list(range(1, len(want) + 1))
     assert [tuple(r)[1:] for r in got] == want
-    data_files = [f for f in spark.read.text(out).inputFiles() if f.endswith(".csv")]
+    data_files = [f for f in spark.read.text(f"{out}/version=1").inputFiles() if f.endswith(".csv")]
     assert len(data_files) == 1
 
 
@@ -318,7 +324,7 @@ def test_command_audits_csv_exports(spark, scratch):
     log = made_up_history(catalog).withColumn("exported_at", F.col("run_date").cast("timestamp"))
     assert files.write_csv_folder(catalog, f"{scratch}/in/table_catalog") == catalog.count()
     files.write_csv_folder(log, f"{scratch}/in/query_history")
-    said = run(spark, parse_args([f"{scratch}/in", "--format", "csv", "--output", f"{scratch}/report"])).splitlines()
+    said = run(spark, parse_args(["--catalog-csv", f"{scratch}/in/table_catalog", "--history-csv", f"{scratch}/in/query_history", "--output", f"{scratch}/report"])).splitlines()
     expected = audit.top_tables(audit.audited_tables(catalog, log), 10).orderBy("position").collect()
     assert said[0].startswith(f"{audit.eligible_tables(catalog).count()} eligible tables")
     assert [line.split(":")[0] for line in said[1:]] == [f"{r.position}. {r.project_id}.{r.dataset_id}.{r.table_id}" for r in expected]
