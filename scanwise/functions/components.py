@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(links: DataFrame, write: Callable[[DataFrame], DataFrame] = DataFrame.checkpoint) -> DataFrame:
+def connected_components(links: DataFrame, write: Callable[[DataFrame], DataFrame] = lambda links: links.checkpoint()) -> DataFrame:
     """(node, component): the smallest node that can be reached, for every node with a link.
 
     links has two bigint columns, a and b. Each round ties the larger neighbours of a node to
