@@ -33,6 +33,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keep_links(links: DataFrame) -> DataFrame:
+    return stored(links, "component-links")
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All texts as one UTF-8 byte array and the offsets (one more than there are texts)."""
     texts = pa.concat_arrays([texts.fill_null("").cast(pa.large_string())])

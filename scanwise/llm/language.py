@@ -8,11 +8,11 @@ when the next language comes close.
 
 from __future__ import annotations
 
-import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +22,7 @@ from scanwise.llm.common import map_texts, named
 UNDETERMINED = "und"
 PIECE = 4096  # bytes compressed at a time, so that the dictionary counts throughout a long text
 FILL = b" " * 512  # the library stores a piece as it is unless enough can be saved; this always can
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 SIGNS = bytes(b for b in range(128) if not chr(b).isalpha() and b != 32)
 
 VERDICT = T.StructType([
@@ -40,18 +40,16 @@ def plain(text: str) -> bytes:
 
 def learn_dictionaries(
     examples: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-    texts_per_language: int = 400, chars_per_text: int = 1000,
+    texts_per_language: int = 250, longest: int = 8000,
 ) -> dict[str, bytes]:
-    """A dictionary for each language, from at most texts_per_language of its texts (chosen
-    by a hash of the id) and the first chars_per_text of each: some 400 KB a language.
-    Rows without an id, a text or a language are left out."""
-    examples = examples.select(named(id_col).alias("id"), named(text_col).alias("text"), named(lang_col).alias("lang"))
-    known = examples.where("id is not null and lang is not null and text is not null")
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    ids = [r.id for r in known.select("id", "lang").withColumn("turn", turn).where(F.col("turn") <= texts_per_language).collect()]
-    chosen = known.where(F.col("id").isin(ids)).select("lang", F.substring("text", 1, chars_per_text).alias("text"), "id")
+    """A dictionary for each language, from at most texts_per_language of its texts of up to
+    `longest` characters, chosen by a hash of id and text: 2 MB a language at most. Rows without
+    a text or a language, and longer texts, are left out; the texts used are used whole."""
+    known = examples.select(named(id_col).cast("string").alias("id"), named(text_col).alias("text"), named(lang_col).alias("lang"))
+    known = known.where((F.length("text") <= longest) & F.col("lang").isNotNull())
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id", "text"), "text"))
     texts: dict[str, list[bytes]] = {}
-    for row in sorted(chosen.collect(), key=lambda r: (r.lang, r.id, r.text)):
+    for row in known.withColumn("turn", turn).where(F.col("turn") <= texts_per_language).orderBy("lang", "turn").collect():
         texts.setdefault(row.lang, []).append(plain(row.text))
     return {lang: b" ".join(found) for lang, found in texts.items() if any(found)}
 

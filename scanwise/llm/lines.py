@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanwise.llm.common import blocks, named, stored, text_bytes
-from scanwise.llm.components import connected_components
+from scanwise.functions.components import connected_components
+from scanwise.llm.common import blocks, keep_links, named, stored, text_bytes
 from scanwise.llm.shingles import BASE, INVERSE, _powers, mixed
 
 BYTES = np.random.default_rng(5).integers(0, 1 << 64, 256, np.uint64)
@@ -201,7 +201,7 @@ def find_repeated_lines(
     links = stored(_linked(led, contents, edits), "line-links")
 
     # Only lines that are still in different groups are compared one with another.
-    groups = connected_components(links).withColumnRenamed("node", "line")
+    groups = connected_components(links, keep_links).withColumnRenamed("node", "line")
     grouped = shared.join(groups, "line", "left").select("key", "line", "own", F.coalesce("component", "line").alias("component"))
     mixed_keys = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     grouped = grouped.join(mixed_keys.select("key"), "key").join(contents.select("line", "parities"), "line")
@@ -210,7 +210,7 @@ def find_repeated_lines(
     alike = F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities"))) <= 2 * edits
     pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & alike)
     pairs = pairs.select(*pair("a.line", "b.line")).distinct().join(led, ["a", "b"], "left_anti")
-    groups = connected_components(links.union(_linked(pairs, contents, edits))).withColumnRenamed("node", "line")
+    groups = connected_components(links.union(_linked(pairs, contents, edits)), keep_links).withColumnRenamed("node", "line")
 
     order = F.struct(F.col("id").isNull().alias("last"), "id", "number", "mark")
     placed = places.join(groups, "line", "left").select("id", "mark", "number", F.coalesce("component", "line").alias("line"), order.alias("place"))

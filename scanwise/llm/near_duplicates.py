@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanwise.llm.common import blocks, list_array, named, stored
-from scanwise.llm.components import connected_components
+from scanwise.functions.components import connected_components
+from scanwise.llm.common import blocks, keep_links, list_array, named, stored
 from scanwise.llm.shingles import mixed, shingle_sets
 
 CELLS = 1 << 22  # counters in the frequency table: 16 MB, whatever the size of the corpus
@@ -164,7 +164,7 @@ def group_near_duplicates(
     wanted = shared.select("node").distinct().join(nodes.groupBy("node").agg(F.min("id").alias("id")), "node").select("id")
     sets = stored(_sets(texts.join(stored(wanted, "shingle-owners"), "id", "left_semi"), width), "shingle-sets")
     links = stored(_linked(led, sets, percent), "leader-links")
-    groups = connected_components(links)
+    groups = connected_components(links, keep_links)
 
     placed = shared.drop("low", "high").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_tokens = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
@@ -179,7 +179,7 @@ def group_near_duplicates(
 
     owners = nodes.where("n > 0").groupBy("node").agg(F.min("id").alias("owner"))
     named_links = links.join(owners.toDF("a", "owner_a"), "a").join(owners.toDF("b", "owner_b"), "b")
-    groups = connected_components(named_links.select(F.col("owner_a").alias("a"), F.col("owner_b").alias("b")))
+    groups = connected_components(named_links.select(F.col("owner_a").alias("a"), F.col("owner_b").alias("b")), keep_links)
     owned = owners.join(groups, owners.owner == groups.node, "left").select(owners.node, F.coalesce("component", "owner").alias("component"))
     placed = nodes.join(owned, (nodes.node == owned.node) & (nodes.n > 0), "left")
     return placed.select(nodes.id.alias(id_col), nodes.n.alias("n_shingles"), F.coalesce("component", nodes.id).alias("component_id"))

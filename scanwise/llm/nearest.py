@@ -150,7 +150,8 @@ def nearest_neighbours(
     Queries are looked up among all vectors but the row with their own id; equal scores go
     to the smaller id. Rows with a null id, and vectors that are null, empty, zero or hold a
     null or non-finite component take no part; vectors of different lengths are never
-    compared. Queries without any candidate have no rows. Of many equal vectors only the
+    compared. A query that finds fewer than k in its buckets is compared with every vector of
+    its length, in blocks; one without any candidate has no rows. Of many equal vectors only the
     k + 1 smallest ids can ever be answers, so the others are not indexed."""
 
     def usable(rows: DataFrame) -> DataFrame:
@@ -159,8 +160,8 @@ def nearest_neighbours(
         return rows.where(F.col("id").isNotNull() & sound & F.exists("vector", lambda x: x != 0))
 
     copies = Window.partitionBy("vector").orderBy("id")
-    indexed = usable(vectors).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
-    indexed = _keyed(indexed, hashing, 1)
+    every = usable(vectors).withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
+    indexed = _keyed(every, hashing, 1)
     asked = _keyed(usable(queries), hashing, hashing.probes)
 
     # Buckets too large for one task are compared in parts; each part sees all the queries.
@@ -198,5 +199,13 @@ def nearest_neighbours(
     near = stored(best(search(indexed.where("first"), asked.where("first").withColumn("floor", lowest))), "first-neighbours")
     floors = near.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
     others = asked.where("not first").join(floors, "id", "left").withColumn("floor", F.coalesce("floor", lowest))
-    found = best(near.select("query_id", "id", "score").union(search(indexed, others)))
+    found = stored(best(near.select("query_id", "id", "score").union(search(indexed, others))), "neighbours")
+    full = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+    rest = stored(usable(queries).join(full, "id", "left_anti"), "queries-with-few-neighbours")
+    if not rest.isEmpty():
+        bucket = F.size("vector").cast("long").alias("bucket")
+        parts = every.groupBy(bucket).agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+        there = every.select("*", bucket).join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
+        asking = rest.select("*", bucket, lowest.alias("floor")).join(parts, "bucket").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        found = found.join(rest.select(F.col("id").alias("query_id")), "query_id", "left_anti").unionByName(best(search(there, asking)))
     return found.select("query_id", "rank", F.col("id").alias(id_col), "score")

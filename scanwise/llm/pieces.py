@@ -141,7 +141,7 @@ class PieceModel:
         if not normal:
             return (np.zeros(0, np.int32),) * 3
         whole = (" " if self.prefix else "") + normal.decode()
-        if self.by_word:
+        if self.by_word and "▁" not in text:  # which would merge with a space after it
             parts, known = self._words(whole), self.words
             try:
                 coded = b"".join([known[w] for w in parts])

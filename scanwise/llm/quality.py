@@ -83,6 +83,10 @@ class AttentionModel:
         z = np.add.reduceat(a[:, None] * h, first)
         return h, v, u, a, z, 1 / (1 + np.exp(-np.clip(z @ p["t"] + p["c"], -30, 30)))
 
+    def without_opinion(self) -> AttentionModel:
+        self.p["t"][:] = 0
+        return self
+
     def score(self, features: np.ndarray, counts: np.ndarray) -> np.ndarray:
         first = np.concatenate([[0], np.cumsum(counts)[:-1]])
         return self._forward((features - self.mean) / self.scale, first, np.repeat(np.arange(len(counts)), counts))[-1]
@@ -120,30 +124,27 @@ class AttentionModel:
 
 def learn_quality(
     labelled: DataFrame, text_col: str = "text", label_col: str = "quality", id_col: str = "doc_id",
-    max_documents: int = 6000, max_passages: int = 24,
+    max_documents: int = 6000, longest: int = 50_000,
 ) -> AttentionModel:
-    """Fit the model on at most max_documents labelled rows, chosen by a hash of the id, and
-    up to max_passages evenly spaced passages of each: at most some 200 MB of features.
-    Rows without a text or a label are left out."""
-    rows = labelled.select(named(id_col).alias("id"), named(text_col).alias("text"), named(label_col).cast("int").alias("label"))
-    rows = rows.where("text is not null and label in (0, 1)")
-    ids = [r.id for r in rows.select("id").orderBy(F.xxhash64("id"), "id").limit(max_documents).collect()]
+    """Fit the model on every passage of at most max_documents labelled rows, chosen by a hash
+    of id and text. Rows without a text or a label, and texts of over `longest` characters, are
+    left out. Without any row left, every text scores 0.5."""
+    rows = labelled.select(named(id_col).cast("string").alias("id"), named(text_col).alias("text"), named(label_col).cast("int").alias("label"))
+    rows = rows.where((F.length("text") <= longest) & F.col("label").isin(0, 1))
+    chosen = rows.orderBy(F.xxhash64("id", "text"), "text", "label").limit(max_documents)
     kind = T.StructType([T.StructField("features", T.ArrayType(T.FloatType()))])
 
     def make(texts: pa.Array) -> list[pa.Array]:
         features, counts = encode_passages(*text_bytes(texts))
-        parts = np.split(features, np.cumsum(counts)[:-1])
-        parts = [p[np.unique(np.linspace(0, len(p) - 1, max_passages).astype(int))] for p in parts]
-        return [list_array(np.concatenate(parts).ravel(), np.array([p.size for p in parts]), pa.float32())]
-
-    found = map_texts(rows.where(F.col("id").isin(ids)), F.col("text"), make, kind, ["id", "label"]).toArrow()
-    row, made = found.column("row").combine_chunks(), found.column("made").combine_chunks()
-    features = made.field("features")
-    order = np.argsort(row.field("id").to_numpy(zero_copy_only=False), kind="stable")
+        return [list_array(features.ravel(), counts * SIZE, pa.float32())]
+
+    found = map_texts(chosen.withColumn("turn", F.xxhash64("id", "text")), F.col("text"), make, kind, ["turn", "label"]).toArrow()
+    if not len(found):
+        return AttentionModel().without_opinion()
+    row, features = found.column("row").combine_chunks(), found.column("made").combine_chunks().field("features")
+    order = np.argsort(row.field("turn").to_numpy(), kind="stable")
     bags = [features[int(i)].values.to_numpy().reshape(-1, SIZE) for i in order]
-    labels = row.field("label").to_numpy(zero_copy_only=False)[order].astype(float)
-    model = AttentionModel()
-    return model.fit(bags, labels) if bags else model
+    return AttentionModel().fit(bags, row.field("label").to_numpy(zero_copy_only=False)[order].astype(float))
 
 
 def score_quality(docs: DataFrame, model: AttentionModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -112,21 +112,58 @@ def _described(found: DataFrame, dictionary: list[str]) -> DataFrame:
     return found.withColumns({f"f_{k}": F.coalesce(v, F.lit(0.0)) for k, v in _features(dictionary).items()} | {"near": near})
 
 
+#: Keys of known providers.
+KNOWN = (
+    r"^(A[KS]IA[0-9A-Z]{16}|gh[opsru]_[A-Za-z0-9]{36,}|github_pat_\w{22,}|glpat-[\w\-]{20,}|xox[abeprs]-[\w\-]{10,}"
+    r"|[rs]k_(live|test)_\w{16,}|sk-[\w\-]{20,}|AIza[\w\-]{35}|npm_[A-Za-z0-9]{36}|hf_[A-Za-z0-9]{30,})$"
+)
+#: What stands for a value, is code, or is a plain name.
+NO_VALUE = (
+    r"(?i)^(none|null|nil|true|false|undefined|str|string|int|bytes|changeme|x+|\*+|\.+)$|^(your|example|placeholder|<|\$|%|\{)|\w[(\[]"
+    r"|^[a-z_]+([.,]\w*)*$"
+)
+CHECKSUM = r"""(?i)(commit|revision|sha-?[0-9]*|md5|checksum|digest|etag|integrity|uuid|hash)["'`]?\s*[:=]?\s*["'`]?$"""
+#: The name assigned to, as a word of its own or the last part of one.
+SECRET_NAME = rf"(?<![A-Za-z]){ASSIGNMENT}$"
+
+
+def label_by_rules(found: DataFrame) -> DataFrame:
+    """Findings that are plainly secrets or plainly none, to learn from where people have
+    labelled nothing. Keys of known providers and values of mixed signs that are assigned to a
+    password, token, secret or key are secrets; checksums, placeholders, code and names are
+    none. Findings that no rule decides are left out."""
+    value, before = F.col("value"), F.col("before")
+    mixed = value.rlike("[0-9]") & value.rlike("[A-Za-z]") | value.rlike(r"[A-Za-z0-9][!@#$%^&*?~]")
+    label = (
+        F.when(value.rlike(KNOWN), True)
+        .when(value.rlike(NO_VALUE), False)
+        .when(before.rlike(SECRET_NAME) & mixed & (F.length(value) >= 6), True)
+        .when(before.rlike(CHECKSUM) | value.rlike("^[A-Za-z]+$"), False)
+    )
+    return found.select("before", "value", "after", "path", label.alias("is_secret")).where("is_secret is not null")
+
+
 @dataclass(frozen=True)
 class FindingFilter:
-    """The trained forest, and the plain words it looks for inside values."""
+    """The trained forest, and the plain words it looks for inside values. Without labels of both
+    kinds there is no forest, and every finding gets the one score that the labels allow."""
 
     dictionary: list[str]
-    model: PipelineModel
+    model: PipelineModel | None
+    score: float = 1.0
 
 
 def learn_filter(labelled: DataFrame, max_findings: int = 20_000, trees: int = 40, depth: int = 8, words: int = 200) -> FindingFilter:
     """Train on labelled findings: columns before, value, after, path and is_secret, of which
     value and is_secret must be filled in; other rows are left out. At most max_findings
-    rows are used, chosen by a hash. Both labels must occur."""
+    rows are used, chosen by a hash. If only one label occurs, all findings are judged by it;
+    without any, none is taken for a false alarm."""
     rows = labelled.where("value is not null and length(value) > 0 and is_secret is not null")
     rows = rows.select("before", "value", "after", "path", F.col("is_secret").cast("double").alias("label"))
     rows = rows.orderBy(F.xxhash64("value", "before", "after")).limit(max_findings)
+    labels = [r.label for r in rows.select("label").distinct().collect()]
+    if len(labels) < 2:
+        return FindingFilter([], None, *labels)
     around = F.concat_ws(" ", "before", "after", F.when(F.col("label") == 0, F.col("value")))
     common = rows.select(F.explode(F.regexp_extract_all(F.lower(around), F.lit("[a-z]{4,}"), F.lit(0))).alias("word"))
     dictionary = [r.word for r in common.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()]
@@ -136,11 +173,14 @@ def learn_filter(labelled: DataFrame, max_findings: int = 20_000, trees: int = 4
         VectorAssembler(inputCols=[*inputs, "near_counts"], outputCol="features"),
         RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=5, featureSubsetStrategy="0.3"),
     ])
-    return FindingFilter(dictionary, steps.fit(_described(rows, dictionary)))
+    # A copy has no summary of the training, which would tie the forest to this session.
+    return FindingFilter(dictionary, steps.fit(_described(rows, dictionary)).copy())
 
 
 def judge_findings(found: DataFrame, learned: FindingFilter, threshold: float = 0.5) -> DataFrame:
     """Candidates with their score and whether they are taken for secrets."""
+    if learned.model is None:
+        return found.select("*", F.lit(learned.score).alias("score"), F.lit(learned.score >= threshold).alias("is_secret"))
     scored = learned.model.transform(_described(found, learned.dictionary))
     score = vector_to_array("probability")[1]
     return scored.select(*found.columns, score.alias("score"), (score >= threshold).alias("is_secret"))

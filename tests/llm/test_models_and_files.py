@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from scanwise.llm import language, nearest, pieces, quality, secrets, token_files
 
-ODD = [None, "", " ", "a ", " a", "a  b", "▁x ▁", "日本 語\n\té", "ﬁ ½ Ⅷ", "It's DON'T!! 12x'll", "ß²", "\u0000", "word " * 5000]
+ODD = [None, "", " ", "a ", " a", "a  b", "▁x ▁", "▁ ", "a▁ b ▁▁ c", "日本 語\n\té", "ﬁ ½ Ⅷ", "It's DON'T!! 12x'll", "ß²", "\u0000", "word " * 5000]
 
 
 def test_pieces_equal_the_library_and_cover_the_text(documents, tokenizer):
@@ -60,11 +60,11 @@ def test_language_by_compression(spark):
     draw = random.Random(0)
     parts = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ein", "ung", "ver"]}
     rows = [(i, " ".join("".join(draw.choices(parts[k], k=3)) for _ in range(30)), k) for i, k in enumerate(["aa", "bb"] * 60)]
-    docs = spark.createDataFrame([*rows, (200, None, None), (201, "12 !!", "aa")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (200, None, None), (201, "12 !!", "aa"), (202, "½ ² Ⅷ ①", "bb")], "doc_id long, text string, lang string")
     known = language.learn_dictionaries(docs.where("doc_id < 60"))
     found = {r.doc_id: r.lang for r in language.identify_language(docs, known).select("row.doc_id", "made.lang").collect()}
     assert all(found[i] == lang for i, _, lang in rows)
-    assert found[200] == found[201] == "und"
+    assert found[200] == found[201] == found[202] == "und"
     assert language.identify_language(docs, {}).where("made.lang <> 'und'").count() == 0
 
 
@@ -79,6 +79,12 @@ def test_quality_finds_the_bad_passage(spark):
     assert found[900] == found[901] and 0 <= found[900] <= 1
 
 
+def test_quality_without_labels_has_no_opinion(spark):
+    docs = spark.createDataFrame([(1, "a text", None), (2, None, 1)], "doc_id long, text string, quality int")
+    model = quality.learn_quality(docs)
+    assert {r.score for r in quality.score_quality(docs, model).select("made.score").collect()} == {0.5}
+
+
 def test_quality_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
     model, x, y = quality.AttentionModel(), draw.normal(size=(7, quality.SIZE)), np.array([1.0, 0.0, 1.0])
@@ -98,6 +104,13 @@ def test_quality_gradients_match_finite_differences():
         assert abs((high - low) / 2e-5 - gradient[at]) < 1e-6
 
 
+def test_a_small_table_gives_every_neighbour(spark):
+    vectors = np.random.default_rng(3).normal(size=(15, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + [(20, [1.0, 2.0])], "vec_id long, embedding array<double>")
+    found = nearest.nearest_neighbours(table, table.where("vec_id in (0, 20)")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [i for i in np.argsort(-(vectors @ vectors[0]), kind="stable") if i]
+
+
 def test_neighbours_of_clustered_vectors(spark):
     draw = np.random.default_rng(0)
     vectors = draw.normal(size=(20, 16))[np.arange(400) % 20] + draw.normal(scale=0.2, size=(400, 16))
@@ -151,3 +164,19 @@ def test_text_blocks_keep_order_and_nulls():
     batch = pa.record_batch([pa.array(["x" * 3_000_000, None, "y" * 3_000_000, "z"])], names=["text"])
     parts = list(blocks(batch, "text"))
     assert len(parts) > 1 and pa.Table.from_batches(parts).column("text").to_pylist() == batch.column("text").to_pylist()
+
+
+def test_secrets_without_labels_of_both_kinds(documents):
+    found = secrets.candidates(documents((1, 'token = "a1B2c3D4e5F6"')))
+    for label, kept in ((None, True), (True, True), (False, False)):
+        learned = secrets.learn_filter(found.withColumn("is_secret", F.lit(label).cast("boolean")))
+        assert [r.is_secret for r in secrets.judge_findings(found, learned).collect()] == [kept]
+
+
+def test_a_scan_works_after_a_counted_export(spark, documents, scratch):
+    from scanwise.sources.files import write_csv_folder
+
+    write_csv_folder(spark.range(3), f"{scratch}/export")
+    docs = documents(*[(i, f'{"token = " if i % 2 else "commit "}"{i:04}a1B2c3D4e5F6"') for i in range(40)])
+    learned = secrets.learn_filter(secrets.label_by_rules(secrets.candidates(docs)))
+    assert secrets.scan_secrets(docs, learned).where("is_secret").count() == 20
