@@ -15,11 +15,13 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import reduce
 from math import ceil
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanwise.functions.components import connected_components
@@ -29,6 +31,7 @@ from scanwise.llm.shingles import mixed, shingle_sets
 CELLS = 1 << 22  # counters in the frequency table: 16 MB, whatever the size of the corpus
 CHUNKS = 64
 MOST = (1 << 20) - 1  # where counters stop
+SIGNATURE = 8  # 64-bit numbers that tell most unlike sets apart
 DEEPEST = 3  # most shared prefix shingles that are asked for
 
 
@@ -118,19 +121,35 @@ def _prefixes(texts: DataFrame, frequencies: DataFrame, width: int, percent: int
     return texts.mapInArrow(run, "token long, node long, depth byte, level byte")
 
 
+def _parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls into each of 64 * SIGNATURE cells. Each shingle that
+    only one of two sets has changes one cell, so sets differ in at least as many shingles as cells."""
+    odd = np.bincount((shingles % np.uint64(64 * SIGNATURE)).astype(np.int64), minlength=64 * SIGNATURE) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def _may_be_similar(percent: int) -> Column:
+    """Whether sizes and parities leave it open that the sets of a and b are similar enough."""
+    n_a, n_b = F.col("a.n"), F.col("b.n")
+    differ = reduce(add, [F.bit_count(F.col("a.parities")[i].bitwiseXOR(F.col("b.parities")[i])) for i in range(SIGNATURE)])
+    return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent) & (differ * (100 + percent) <= (n_a + n_b) * (100 - percent))
+
+
 def _sets(texts: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, "text"):
                 sets = list(shingle_sets(block.column("text"), width))
                 shingles = list_array(np.concatenate(sets).view(np.int64), np.array([len(s) for s in sets]), pa.int64())
-                yield pa.record_batch([pa.array([_set_id(s) for s in sets], pa.int64()), shingles], names=["node", "shingles"])
+                parities = list_array(np.concatenate([_parities(s) for s in sets]), np.full(len(sets), SIGNATURE), pa.int64())
+                yield pa.record_batch([pa.array([_set_id(s) for s in sets], pa.int64()), shingles, parities], names=["node", "shingles", "parities"])
 
-    return texts.mapInArrow(run, "node long, shingles array<long>")
+    return texts.mapInArrow(run, "node long, shingles array<long>, parities array<long>")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose whole sets are similar enough."""
+    sets = sets.select("node", "shingles")
     size = sets.select("node", F.size("shingles").alias("n")).distinct()
     pairs = pairs.join(size.toDF("a", "n_a"), "a").join(size.toDF("b", "n_b"), "b")
     pairs = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
@@ -168,11 +187,12 @@ def group_near_duplicates(
 
     placed = shared.drop("low", "high").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_tokens = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    placed = stored(placed.join(open_tokens.select("token"), "token"), "open-shingles")
+    marks = sets.select("node", F.size("shingles").alias("n"), "parities").dropDuplicates(["node"])
+    placed = stored(placed.join(open_tokens.select("token"), "token").join(marks, "node"), "open-shingles")
     a, b = placed.alias("a"), placed.alias("b")
     depth = F.least("a.depth", "b.depth")
     met = (F.col("a.token") == F.col("b.token")) & (F.col("a.component") < F.col("b.component"))
-    pairs = a.join(b, met & (F.greatest("a.level", "b.level") <= depth)).groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    pairs = a.join(b, met & (F.greatest("a.level", "b.level") <= depth) & _may_be_similar(percent)).groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     pairs = pairs.agg(F.count("*").alias("met"), F.min(depth).alias("depth")).where("met >= depth").select("a", "b")
     pairs = pairs.join(led, ["a", "b"], "left_anti")
     links = links.union(_linked(pairs, sets, percent))
