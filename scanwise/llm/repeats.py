@@ -87,12 +87,19 @@ def _rows(texts: DataFrame, width: int, settled: bool) -> DataFrame:
                 first[order] = ids[order][np.flatnonzero(head)[np.cumsum(head) - 1]] if len(order) else 0
                 found = np.flatnonzero((first < ids) == settled)
                 base = windows.offsets[:-1][owner]
-                columns = {"id": ids, "mark": block.column("mark").to_numpy()[owner], "start": (starts - base).astype(np.int32), "end": (ends - base).astype(np.int32)}
+                # Start and end travel as one number, as there are very many rows.
+                columns = {"id": ids, "mark": block.column("mark").to_numpy()[owner], "span": (starts - base) << 32 | (ends - base)}
                 if not settled:
                     columns |= {"digit": digit.view(np.int64), "whole": whole.view(np.int64)}
                 yield pa.RecordBatch.from_pydict({k: pa.array(v[found]) for k, v in columns.items()})
 
-    return texts.mapInArrow(run, "id long, mark int, start int, end int" + ("" if settled else ", digit long, whole long"))
+    return texts.mapInArrow(run, "id long, mark int, span long" + ("" if settled else ", digit long, whole long"))
+
+
+def _spread(rows: DataFrame) -> DataFrame:
+    """The rows with start and end instead of span."""
+    span = F.col("span")
+    return rows.withColumns({"start": F.shiftright(span, 32).cast("int"), "end": (span % (1 << 32)).cast("int")}).drop("span")
 
 
 def _opened(texts: DataFrame, width: int) -> DataFrame:
@@ -161,14 +168,14 @@ def find_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     # Dealt out by the digit alone, the runs travel once for both windows.
     runs = _rows(texts, width, settled=False).repartition("digit").withColumn("first", F.min("id").over(same))
     runs = runs.withColumn("low", F.min("first").over(group)).withColumn("high", F.max("first").over(group))
-    runs = stored(runs.where("low < high or first < id").drop("digit", "whole"), "repeated-runs")
+    runs = stored(_spread(runs.where("low < high or first < id")).drop("digit", "whole"), "repeated-runs")
     spans = F.struct("start", "end")
     opened = runs.where("first = id and low < high").groupBy("id", "mark").agg(F.collect_list(spans).alias("spans"))
     windows = _opened(texts.join(opened, ["id", "mark"]), width)
     windows = windows.withColumn("first", F.min("id").over(Window.partitionBy("window"))).where("first < id")
 
     found = runs.where("first < id").select("id", "mark", "start", "end")
-    found = found.union(windows.select("id", "mark", "start", F.col("start") + width)).union(_rows(texts, width, settled=True))
+    found = found.union(windows.select("id", "mark", "start", F.col("start") + width)).union(_spread(_rows(texts, width, settled=True)))
     found = found.groupBy("id", "mark").agg(F.collect_list(spans).alias("spans"))
     kept = _kept(texts.join(found, ["id", "mark"], "left"))
     return kept.select(F.nullif("id", none).alias(id_col), "n_bytes", "n_removed", "removed", "kept_sha256")
