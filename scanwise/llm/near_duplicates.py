@@ -9,6 +9,7 @@ the estimated number of candidates.
 Documents with equal sets are one node from the start. Groups of thousands of near copies
 are not compared pair by pair: every node is first compared with two leaders, the same for
 nearly all of a group, which joins most of it, and only nodes still in different groups meet after that.
+Sizes and signatures rule out most unlike pairs, so few documents' whole sets are ever shuffled.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ CELLS = 1 << 22  # counters in the frequency table: 16 MB, whatever the size of
 CHUNKS = 64
 MOST = (1 << 20) - 1  # where counters stop
 SIGNATURE = 8  # 64-bit numbers that tell most unlike sets apart
+WIDE, LARGE = 128, 800  # the same for sets of at least LARGE shingles
 DEEPEST = 3  # most shared prefix shingles that are asked for
 
 
@@ -49,24 +51,27 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def _summaries(texts: DataFrame, width: int) -> DataFrame:
-    """A row (id, n, node) for each document; and from each task, as rows with a chunk, how
-    many of its documents hold the shingles that fall into each counter."""
+    """A row (id, n, node, parities, wide) for each document; and from each task, as rows with a
+    chunk, how many of its documents hold the shingles that fall into each counter."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CELLS, np.int32)
-        names = ["id", "n", "node", "chunk", "counts"]
+        names = ["id", "n", "node", "parities", "wide", "chunk", "counts"]
+        longs = pa.list_(pa.int64())
         for batch in batches:
             for block in blocks(batch, "text"):
                 sets = list(shingle_sets(block.column("text"), width))
                 np.add.at(counts, (np.concatenate(sets) % np.uint64(CELLS)).astype(np.int64), 1)
                 rows = [block.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_id(s) for s in sets], pa.int64())]
+                rows.append(pa.array([_parities(s, SIGNATURE) for s in sets], longs))
+                rows.append(pa.array([_parities(s, WIDE) if len(s) >= LARGE else None for s in sets], longs))
                 none = [pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())]
                 yield pa.RecordBatch.from_arrays(rows + none, names=names)
         parts = [_packed(p) for p in np.split(counts, CHUNKS)]
-        none = [pa.nulls(CHUNKS, pa.int64())] * 3
+        none = [pa.nulls(CHUNKS, pa.int64())] * 3 + [pa.nulls(CHUNKS, longs)] * 2
         yield pa.RecordBatch.from_arrays([*none, pa.array(range(CHUNKS), pa.int32()), pa.array(parts, pa.binary())], names=names)
 
-    return texts.mapInArrow(run, "id long, n long, node long, chunk int, counts binary")
+    return texts.mapInArrow(run, "id long, n long, node long, parities array<long>, wide array<long>, chunk int, counts binary")
 
 
 def _frequencies(summaries: DataFrame) -> np.ndarray:
@@ -121,10 +126,10 @@ def _prefixes(texts: DataFrame, frequencies: DataFrame, width: int, percent: int
     return texts.mapInArrow(run, "token long, node long, depth byte, level byte")
 
 
-def _parities(shingles: np.ndarray) -> np.ndarray:
-    """Whether an odd number of shingles falls into each of 64 * SIGNATURE cells. Each shingle that
+def _parities(shingles: np.ndarray, size: int) -> np.ndarray:
+    """Whether an odd number of shingles falls into each of 64 * size cells. Each shingle that
     only one of two sets has changes one cell, so sets differ in at least as many shingles as cells."""
-    odd = np.bincount((shingles % np.uint64(64 * SIGNATURE)).astype(np.int64), minlength=64 * SIGNATURE) & 1
+    odd = np.bincount((shingles % np.uint64(64 * size)).astype(np.int64), minlength=64 * size) & 1
     return np.packbits(odd.astype(bool)).view(np.int64)
 
 
@@ -135,27 +140,37 @@ def _may_be_similar(percent: int) -> Column:
     return (F.least(n_a, n_b) * 100 >= F.greatest(n_a, n_b) * percent) & (differ * (100 + percent) <= (n_a + n_b) * (100 - percent))
 
 
+def _large_may_be_similar(percent: int) -> Column:
+    """The same by the parities that only large sets have."""
+    cells = F.zip_with("a.wide", "b.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(cells, F.lit(0), lambda total, some: total + some)
+    return F.coalesce(differ * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent), F.lit(True))
+
+
 def _sets(texts: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, "text"):
                 sets = list(shingle_sets(block.column("text"), width))
                 shingles = list_array(np.concatenate(sets).view(np.int64), np.array([len(s) for s in sets]), pa.int64())
-                parities = list_array(np.concatenate([_parities(s) for s in sets]), np.full(len(sets), SIGNATURE), pa.int64())
-                yield pa.record_batch([pa.array([_set_id(s) for s in sets], pa.int64()), shingles, parities], names=["node", "shingles", "parities"])
+                yield pa.record_batch([pa.array([_set_id(s) for s in sets], pa.int64()), shingles], names=["node", "shingles"])
 
-    return texts.mapInArrow(run, "node long, shingles array<long>, parities array<long>")
+    return texts.mapInArrow(run, "node long, shingles array<long>")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose whole sets are similar enough."""
-    sets = sets.select("node", "shingles")
-    size = sets.select("node", F.size("shingles").alias("n")).distinct()
-    pairs = pairs.join(size.toDF("a", "n_a"), "a").join(size.toDF("b", "n_b"), "b")
-    pairs = pairs.where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent)
-    both = pairs.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
+def _linked(pairs: DataFrame, marks: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes whose whole sets are similar enough. marks has a row for each
+    node, with the id of a document that has its set."""
+    a, b = marks.alias("a"), marks.alias("b")
+    met = pairs.toDF("first", "second").join(a, F.col("first") == F.col("a.node")).join(b, F.col("second") == F.col("b.node"))
+    met = met.where(_may_be_similar(percent)).where(_large_may_be_similar(percent))
+    met = stored(met.select(F.col("first").alias("a"), F.col("second").alias("b"), F.col("a.id").alias("id_a"), F.col("b.id").alias("id_b")), "candidate-pairs")
+    owners = stored(met.select("id_a").union(met.select("id_b")).distinct().toDF("owner"), "shingle-owners")
+    sets = stored(_sets(texts.join(owners, F.col("id").eqNullSafe(F.col("owner")), "left_semi"), width), "shingle-sets")
+    both = met.select("a", "b").join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    return both.where(shared * 100 >= (F.col("n_a") + F.col("n_b") - shared) * percent).select("a", "b").distinct()
+    enough = shared * 100 >= (F.size("shingles_a") + F.size("shingles_b") - shared) * percent
+    return stored(both.where(enough).select("a", "b").distinct(), "similar-pairs")
 
 
 def group_near_duplicates(
@@ -170,7 +185,9 @@ def group_near_duplicates(
     the smallest of a group that has others. Ids must be whole numbers."""
     texts = docs.select(named(id_col).cast("long").alias("id"), named(text_col).cast("string").alias("text"))
     summaries = stored(_summaries(texts, width), "shingle-summaries")
-    nodes = summaries.where("chunk is null").select("id", "n", "node")
+    documents = summaries.where("chunk is null")
+    nodes = documents.select("id", "n", "node")
+    marks = stored(documents.where("n > 0").drop("chunk", "counts").dropDuplicates(["node"]), "shingle-signatures")
     tokens = stored(_prefixes(texts, _frequencies(summaries), width, percent), "shingle-prefixes")
 
     leaders = tokens.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
@@ -178,28 +195,23 @@ def group_near_duplicates(
     ends = shared.groupBy("node").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     meets = lambda leader: ends.where(F.col("node") != F.col(leader)).select(F.least("node", leader).alias("a"), F.greatest("node", leader).alias("b"))
     led = meets("low").union(meets("high")).distinct()
-
-    # One document for each set that has candidates; its whole set serves all comparisons.
-    wanted = shared.select("node").distinct().join(nodes.groupBy("node").agg(F.min("id").alias("id")), "node").select("id")
-    sets = stored(_sets(texts.join(stored(wanted, "shingle-owners"), "id", "left_semi"), width), "shingle-sets")
-    links = stored(_linked(led, sets, percent), "leader-links")
-    groups = connected_components(links, keep_links)
+    groups = connected_components(_linked(led, marks, texts, width, percent), keep_links)
 
     placed = shared.drop("low", "high").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     open_tokens = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    marks = sets.select("node", F.size("shingles").alias("n"), "parities").dropDuplicates(["node"])
-    placed = stored(placed.join(open_tokens.select("token"), "token").join(marks, "node"), "open-shingles")
+    placed = placed.join(open_tokens.select("token"), "token").join(marks.select("node", "n", "parities"), "node")
+    placed = stored(placed, "open-shingles")
     a, b = placed.alias("a"), placed.alias("b")
     depth = F.least("a.depth", "b.depth")
     met = (F.col("a.token") == F.col("b.token")) & (F.col("a.component") < F.col("b.component"))
     pairs = a.join(b, met & (F.greatest("a.level", "b.level") <= depth) & _may_be_similar(percent)).groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     pairs = pairs.agg(F.count("*").alias("met"), F.min(depth).alias("depth")).where("met >= depth").select("a", "b")
-    pairs = pairs.join(led, ["a", "b"], "left_anti")
-    links = links.union(_linked(pairs, sets, percent))
+    links = groups.toDF("a", "b").union(_linked(pairs, marks, texts, width, percent))
 
+    groups = connected_components(links, keep_links)
     owners = nodes.where("n > 0").groupBy("node").agg(F.min("id").alias("owner"))
-    named_links = links.join(owners.toDF("a", "owner_a"), "a").join(owners.toDF("b", "owner_b"), "b")
-    groups = connected_components(named_links.select(F.col("owner_a").alias("a"), F.col("owner_b").alias("b")), keep_links)
-    owned = owners.join(groups, owners.owner == groups.node, "left").select(owners.node, F.coalesce("component", "owner").alias("component"))
+    owners = owners.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = owners.groupBy("component").agg(F.min("owner").alias("component_id"))
+    owned = owners.join(least, "component").select("node", "component_id")
     placed = nodes.join(owned, (nodes.node == owned.node) & (nodes.n > 0), "left")
-    return placed.select(nodes.id.alias(id_col), nodes.n.alias("n_shingles"), F.coalesce("component", nodes.id).alias("component_id"))
+    return placed.select(nodes.id.alias(id_col), nodes.n.alias("n_shingles"), F.coalesce("component_id", nodes.id).alias("component_id"))
