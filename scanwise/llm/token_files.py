@@ -2,7 +2,8 @@
 
 Documents are tokenized in id order and joined end to end. Each Spark task writes one
 Arrow IPC file whose record batches hold two fixed-size-list columns: `tokens`, equal-length
-sequences of ids, and `mask`, 1 for an id and 0 for the padding after the file's last id.
+sequences of ids, and `mask`, true for an id and false for the padding after the file's last id.
+Ids take two bytes each if the vocabulary allows it, else four; masks take one bit.
 Because every row has the same size, row i of a file lies at a known place, and a reader
 maps the file into memory and takes any sequence from it without decoding the rest.
 An index table tells in which file and at which token each document begins.
@@ -50,6 +51,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_buffer(definition)
+        self.highest = max(self.library.get_vocab().values())
         steps = json.loads(definition)
         #: Marks such as <|endoftext|> have one id wherever they stand; only the library finds them.
         self.marks = [mark["content"].lower() for mark in steps.get("added_tokens") or []]
@@ -113,9 +115,10 @@ def open_place(uri: str) -> tuple[fs.FileSystem, str]:
 class SequenceWriter:
     """Cuts a stream of ids into equal sequences and writes them in batches of bounded size."""
 
-    def __init__(self, folder: str, length: int):
+    def __init__(self, folder: str, length: int, highest: int):
         self.length, self.written, self.waiting, self.held = length, 0, [], 0
-        kinds = [pa.field(n, pa.list_(t, length)) for n, t in (("tokens", pa.uint32()), ("mask", pa.uint8()))]
+        self.kind = np.dtype("<u2" if highest < 1 << 16 else "<u4")
+        kinds = [pa.field(n, pa.list_(t, length)) for n, t in (("tokens", pa.from_numpy_dtype(self.kind)), ("mask", pa.bool_()))]
         self.schema = pa.schema(kinds)
         place, path = open_place(folder)
         place.create_dir(path)
@@ -142,8 +145,8 @@ class SequenceWriter:
         self.waiting, self.held = [ids[whole:].tobytes()], len(ids) - whole
 
     def _batch(self, ids: np.ndarray, real: int) -> None:
-        mask = (np.arange(len(ids)) < real).astype(np.uint8)
-        columns = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (ids, mask)]
+        mask = np.arange(len(ids)) < real
+        columns = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (ids.astype(self.kind), mask)]
         self.file.write_batch(pa.record_batch(columns, schema=self.schema))
 
     def close(self) -> None:
@@ -194,7 +197,7 @@ def write_sequences(
         end = array("I", [end_id]).tobytes()
         for batch in batches:
             for block in blocks(batch, "text"):
-                file = file or SequenceWriter(folder, length)
+                file = file or SequenceWriter(folder, length, max(tokenizer.highest, end_id))
                 coded = [tokenizer.encode(t) + end for t in block.column("text").fill_null("").to_pylist()]
                 yield pa.record_batch(
                     [
@@ -234,7 +237,7 @@ def sequence_checksums(folder: str, index: DataFrame, id_col: str = "doc_id") ->
                     name, reader = file, SequenceReader(folder, file)
                 crc = 0
                 for piece in reader.tokens(at, count):
-                    crc = zlib.crc32(piece, crc)
+                    crc = zlib.crc32(piece.astype("<u4"), crc)
                 sums.append(crc)
             kept = [batch.column(c) for c in (id_col, "start", "n_tokens")]
             yield pa.record_batch([*kept, pa.array(sums, pa.int64())], names=[id_col, "start", "n_tokens", "ids_crc32"])
