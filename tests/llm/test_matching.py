@@ -68,6 +68,15 @@ def test_near_duplicates_match_brute_force(documents):
     assert found == {i: (len(sets[i]), groups[i]) for i in sets}
 
 
+def test_long_near_copies_are_linked_and_half_copies_are_not(documents):
+    words = [f"w{i}" for i in range(2000)]
+    near = [*words[:1000], "other", *words[1001:]]
+    half = [*words[:1000], *(f"v{i}" for i in range(1000))]
+    texts = [" ".join(some) for some in (words, half, near)]
+    found = {r.doc_id: r.component_id for r in group_near_duplicates(documents(*enumerate(texts))).collect()}
+    assert found == {0: 0, 1: 1, 2: 0}
+
+
 def test_contamination_matches_brute_force(spark, documents):
     rows = made_up_texts(2)
     items = [(i, t) for i, t in made_up_texts(2)[:25]] + [(900, "KAN lota"), (901, None), (None, "kan"), (902, "!!")]
