@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from scanwise.llm import language, nearest, pieces, quality, secrets, token_files
@@ -56,6 +57,18 @@ def test_sequence_files_return_every_token_in_order(documents, tokenizer):
         start += len(ids)
 
 
+@pytest.mark.parametrize("highest, size", [(65535, 2), (65536, 4)])
+def test_ids_take_no_more_bytes_than_the_highest_needs(tmp_path, highest, size):
+    writer = token_files.SequenceWriter(str(tmp_path), 4, highest)
+    ids = np.array([1, highest, 3, 4, 5], "<u4")
+    assert writer.add(ids.tobytes()) == 0
+    writer.close()
+    reader = token_files.SequenceReader(str(tmp_path), writer.name)
+    read = np.concatenate(list(reader.tokens(0, 5)))
+    assert read.tolist() == ids.tolist() and read.dtype.itemsize == size
+    assert reader.file.get_batch(0).column("mask").to_pylist() == [[True] * 4, [True, False, False, False]]
+
+
 def test_language_by_compression(spark):
     draw = random.Random(0)
     parts = {"aa": ["ka", "lo", "mi", "tu"], "bb": ["sch", "ein", "ung", "ver"]}
