@@ -180,6 +180,15 @@ def test_a_later_export_replaces_the_earlier_one(spark, scratch):
     assert files.read_catalog_csv(spark, f"{scratch}/catalog").count() == 3
 
 
+def test_a_large_export_is_cut_into_files_that_tasks_share(spark, scratch):
+    rows = files.RECORDS_PER_FILE + 1000
+    catalog = made_up_catalog(spark, rows).coalesce(1)
+    assert files.write_csv_folder(catalog, f"{scratch}/catalog") == rows
+    back = files.read_catalog_csv(spark, f"{scratch}/catalog")
+    in_file = [r["count"] for r in back.groupBy(F.input_file_name()).count().collect()]
+    assert sorted(in_file) == [1000, files.RECORDS_PER_FILE]
+
+
 def test_a_folder_with_other_files_is_refused(spark, scratch):
     path = f"{scratch}/taken"
     spark.createDataFrame([("keep",)], "v string").write.text(path)
