@@ -20,6 +20,7 @@ from scanwise.model import AUDIT_DATE, CATALOG_SCHEMA, KEY, WINDOW_DAYS
 from scanwise.operators import audit, usage
 from scanwise.plans import jobs
 from scanwise.sources import files
+from scanwise.streaming import incremental
 from scanwise.streaming.incremental import (
     StreamState,
     accumulate_counters,
@@ -142,6 +143,24 @@ def test_dedup_ingest_keeps_old_rows_that_arrive_after_new_ones(spark, tables, s
     assert log.distinct().exceptAll(ingested).count() == 0
 
 
+def test_dedup_ingest_cuts_large_months_into_parts(spark, tables, scratch, monkeypatch):
+    _, log = tables
+    arrivals, state = f"{scratch}/arrivals", StreamState(f"{scratch}/state")
+    monkeypatch.setattr(incremental, "ROWS_PER_PART", 50)
+    monkeypatch.setattr(incremental, "HASHES_TO_BROADCAST", 0)  # as if very many rows came again
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for lo, hi in [*waves(log), waves(log)[0]]:
+            deliver(log, arrivals, lo, hi)
+            ingest_deduplicated(spark, arrivals, state)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    got, want = read_ingested(spark, state), log.distinct()
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    folders = [file.rsplit("/", 1)[0] for file in got.inputFiles()]
+    assert len(folders) > len(set(folders))
+
+
 def test_stream_counters_equal_batch_counters(spark, tables, scratch):
     _, log = tables
     arrivals, state = f"{scratch}/arrivals", f"{scratch}/state"
