@@ -67,17 +67,13 @@ def history_quality_report(
 ) -> DataFrame:
     """One row of defect counts over the query log.
 
-    The log is grouped once by all nine columns, which gives each distinct row its
-    multiplicity. Those rows are folded to per-KEY defect counts (partial aggregation
-    keeps a hot table small), matched against the catalog's KEYs for the orphan count,
-    and summed to one row.
+    The log is folded to per-KEY defect counts (partial aggregation keeps a hot table
+    small), matched against the catalog's KEYs for the orphan count, and summed to one
+    row. Repeated rows are counted from the groups of copies.
     """
     start = as_of - dt.timedelta(days=days)
-    cols = [f.name for f in LOG_SCHEMA.fields]
-    distinct_rows = log.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    per_key = distinct_rows.groupBy(*KEY).agg(
-        F.sum("_n").alias("rows"),
-        F.sum(F.col("_n") - 1).alias("repeated_rows"),
+    per_key = log.withColumn("_n", F.lit(1)).groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("rows"),
         _weighted(F.col("dataset_id").isNull(), "null_dataset_rows"),
         _weighted(F.col("used_partition_filter").isNull(), "null_flag_rows"),
         _weighted(F.col("bytes_processed").isNull(), "null_bytes_rows"),
@@ -89,8 +85,10 @@ def history_quality_report(
     )
     known = catalog_keys(catalog).withColumn("_known", F.lit(True))
     matched = per_key.join(known, KEY, "left")
-    measures = [_sum_long(c) if c != "orphan_rows" else _weighted(F.col("_known").isNull(), c, "rows") for c in HISTORY_DEFECTS]
-    return matched.agg(*measures)
+    orphans = _weighted(F.col("_known").isNull(), "orphan_rows", "rows")
+    measures = [orphans if c == "orphan_rows" else _sum_long(c) for c in HISTORY_DEFECTS if c != "repeated_rows"]
+    repeated = duplicate_history_rows(log).select((F.col("copies") - 1).alias("repeated_rows")).agg(_sum_long("repeated_rows"))
+    return matched.agg(*measures).crossJoin(repeated).select(*HISTORY_DEFECTS)
 
 
 def catalog_quality_report(catalog: DataFrame) -> DataFrame:
@@ -151,10 +149,15 @@ def orphan_history_tables(history: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def duplicate_history_rows(log: DataFrame) -> DataFrame:
-    """Groups of log rows identical in all nine columns, with two or more copies."""
+    """Groups of log rows identical in all nine columns, with two or more copies.
+
+    Most rows occur once. Their hashes are counted first, and only rows whose hash repeats
+    are grouped by all columns, so that no task holds every distinct row in memory."""
     cols = [f.name for f in LOG_SCHEMA.fields]
-    groups = log.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    return groups.where(F.col("copies") >= 2)
+    hashed = log.select(*cols, F.xxhash64(*cols).alias("_hash"))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n >= 2").select("_hash")
+    groups = hashed.join(repeated, "_hash", "left_semi").groupBy("_hash", *cols).agg(F.count(F.lit(1)).alias("copies"))
+    return groups.where(F.col("copies") >= 2).drop("_hash")
 
 
 def storage_orphans(storage: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ import pytest
 from made_up import made_up_catalog, made_up_history
 from pyspark.sql import functions as F
 
-from scanwise.model import CATALOG_SCHEMA, HISTORY_SCHEMA, AuditPolicy
-from scanwise.operators import audit, reports
+from scanwise.model import CATALOG_SCHEMA, HISTORY_SCHEMA, LOG_SCHEMA, AuditPolicy
+from scanwise.operators import audit, quality, reports
 from scanwise.functions.exact import pct_rounded
 
 D = dt.date(2026, 6, 1)
@@ -325,3 +325,18 @@ def test_command_line_window_equals_the_recent_audit(spark, scratch):
     run(spark, parse_args([folder, "--output", f"{scratch}/report", "--window-days", "31", "--as-of", "2026-07-01"]))
     back = files.read_report_csv(spark, f"{scratch}/report")
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in jobs.recent_history_audit(spark, folder).collect()]
+
+
+def test_only_rows_whose_hash_repeats_are_grouped_by_all_columns(spark):
+    # Made-up rows: one twice with a NULL, one three times, two that differ in one column.
+    at = dt.datetime(2026, 6, 1, 12, tzinfo=dt.timezone.utc)
+    day = dt.date(2026, 6, 1)
+    row = lambda query, dataset, size: (query, "p", dataset, "t", day, size, True, "u@example.com", at)
+    log = spark.createDataFrame(
+        [row("a", None, 1)] * 2 + [row("b", "d", 2)] * 3 + [row("c", "d", 3), row("c", "d", 4)], LOG_SCHEMA
+    )
+    found = quality.duplicate_history_rows(log)
+    assert sorted((r.query_id, r.copies) for r in found.collect()) == [("a", 2), ("b", 3)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    grouped = next(i for i, line in enumerate(plan.splitlines()) if "Aggregate [_hash" in line and "user_email" in line)
+    assert any("Join LeftSemi" in line for line in plan.splitlines()[grouped + 1 : grouped + 3])
