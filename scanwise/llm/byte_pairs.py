@@ -1,20 +1,18 @@
-"""Byte-level BPE: texts to token ids and back, merged by Spark's own higher-order functions.
+"""Byte-level BPE: texts to token ids and back.
 
 A text is parted into pieces by the usual pattern (contractions, words, numbers, signs, white
 space). Each distinct piece of a block of documents is encoded once: starting from its single
-bytes, a fold joins the neighbours whose joined bytes have the lowest rank, until no joined
-neighbours have one. The ranks are a literal of the query, so nothing is shuffled or
-broadcast, and every block stands alone if an executor is lost.
-
-Bytes are handled as text with one Latin-1 character for each byte.
+bytes, the neighbours whose joined bytes have the lowest rank are joined, until no joined
+neighbours have one. Pieces of one length lose one part in every step, so they are the rows of
+one array and advance together. Nothing is shuffled, and every block stands alone if an executor
+is lost.
 """
 
 from __future__ import annotations
 
 import base64
 import json
-import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,8 +26,8 @@ from scanwise.llm.common import blocks, list_array, named, text_bytes
 
 BLOCK = 8 << 20  # bytes of text whose distinct pieces are encoded together
 GROUP = 1 << 20  # ids given back to Spark at once
-UNIT = 1 << 31
-NONE = (UNIT - 1) * UNIT  # stands for parts that can't be joined
+TOGETHER = 1 << 20  # bytes of pieces that advance together
+NONE = (1 << 31) - 1  # stands for parts that can't be joined
 LETTER, NUMBER, SIGN, SPACE = range(4)
 #: What may follow an apostrophe to form a piece with it.
 CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
@@ -91,46 +89,74 @@ def _never_joined(ranks: dict[bytes, int]) -> np.ndarray:
     return apart
 
 
-def _with_ranks(values: dict[str, int], use: Callable[[Callable[[Column], Column]], Column]) -> Column:
-    """use(rank), where rank looks texts up in a literal map. Spark searches a map from end to
-    end, so this is an array of small maps, in which a text's place follows from its checksum."""
-    maps: list[dict[str, int]] = [{} for _ in range(1 << len(values).bit_length())]
-    for text, value in values.items():
-        maps[zlib.crc32(text.encode()) % len(maps)][text] = value
-    literal = F.from_json(F.lit(json.dumps(maps)), "array<map<string,int>>")
-    return _with(literal, lambda table: use(lambda text: F.get(table, (F.crc32(text.cast("binary")) % len(maps)).cast("int"))[text]))
-
-
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """use(value), with value worked out once."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _merged(piece: Column, rank: Callable[[Column], Column]) -> Column:
-    """The token ids of a piece. The fold keeps a number for each part, rank * UNIT + start, where
-    rank is that of the part joined with the next one, and one more for the piece's end. The
-    least number is the next to be joined: the first pair of the lowest rank."""
-    start = lambda part: part.bitwiseAND(UNIT - 1)
-    token = lambda a, b: rank(F.substring(piece, start(a).cast("int"), (start(b) - start(a)).cast("int")))
-    part = lambda a, b: F.coalesce(token(a, b), F.lit(UNIT - 1)).cast("long") * UNIT + start(a)
-
-    def join(parts: Column, i: Column) -> Column:
-        after = F.when(i < F.size(parts) - 2, part(parts[i - 1], parts[i + 2])).otherwise(start(parts[i - 1]) + NONE)
-        beside = F.when(i > 1, F.array(part(parts[i - 2], parts[i + 1]), after)).otherwise(F.array(after))
-        return F.flatten(F.array(F.slice(parts, 1, F.greatest(i - 2, F.lit(0))), beside, F.slice(parts, i + 2, F.size(parts))))
-
-    def step(parts: Column, _: Column) -> Column:
-        least = F.array_min(parts)
-        # Its place is the number of parts up to it; array_position takes ten times as long.
-        place = lambda least: F.size(F.filter(parts, lambda part: start(part) <= start(least)))
-        return F.aggregate(F.transform(F.filter(F.array(least), lambda least: least < NONE), place), parts, join)
-
-    size = F.length(piece)
-    pair = lambda i: F.when(i < size, F.coalesce(rank(F.substring(piece, i, F.lit(2))), F.lit(UNIT - 1))).otherwise(UNIT - 1)
-    parts = F.transform(F.sequence(F.lit(1), size + 1), lambda i: pair(i).cast("long") * UNIT + i)
-    ids = lambda parts: F.transform(F.sequence(F.lit(1), F.size(parts) - 1), lambda i: token(parts[i - 1], parts[i]))
-    folded = F.aggregate(F.sequence(F.lit(2), size), parts, step, ids)
-    return _with(rank(piece), lambda whole: F.when(whole.isNull(), folded).otherwise(F.array(whole)))
+class Merges:
+    """Which two tokens, side by side, join to which token."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        halves = ((ranks.get(token[:i]), ranks.get(token[i:]), rank) for token, rank in ranks.items() for i in range(1, len(token)))
+        left, right, joined = np.array([h for h in halves if None not in h], np.int64).reshape(-1, 3).T
+        pairs = left << 32 | right
+        order = np.argsort(pairs)
+        # The last pair is greater than any other, so that each search ends at a pair.
+        self.pairs, self.joined = np.append(pairs[order], np.iinfo(np.int64).max), np.append(joined[order], NONE).astype(np.int32)
+        self.of_bytes = self.find(np.repeat(self.bytes, 256), np.tile(self.bytes, 256))
+
+    def find(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each two tokens joined, NONE if they can't be."""
+        pairs = left.astype(np.int64) << 32 | right
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.joined[at], NONE)
+
+    def merge(self, pieces: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(which pieces, their token ids), a row for each piece. pieces has a row of bytes for each."""
+        which, ids = np.arange(len(pieces)), self.bytes[pieces]
+        joined = self.of_bytes[pieces[:, :-1].astype(np.int64) << 8 | pieces[:, 1:]]
+        while joined.shape[1]:
+            at = joined.argmin(1)  # the first pair of the lowest rank
+            least = joined[np.arange(len(at)), at]
+            done = least == NONE
+            if done.any():
+                yield which[done], ids[done]
+                which, ids, joined, at, least = (x[~done] for x in (which, ids, joined, at, least))
+            if not len(which):
+                return
+            rows = np.arange(len(at))
+            ids[rows, at] = least
+            ids, joined = _without(ids, at + 1), _without(joined, at)
+            some = np.flatnonzero(at > 0)
+            joined[some, at[some] - 1] = self.find(ids[some, at[some] - 1], least[some])
+            some = np.flatnonzero(at < joined.shape[1])
+            joined[some, at[some]] = self.find(least[some], ids[some, at[some] + 1])
+        yield which, ids
+
+    def encode(self, pieces: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all pieces, one after the other, and how many each has."""
+        whole = np.array([self.ranks.get(p, NONE) for p in pieces.to_pylist()], np.int32)
+        data = np.frombuffer(pieces.buffers()[2] or b"", np.uint8)
+        starts = np.frombuffer(pieces.buffers()[1], np.int32)[pieces.offset : pieces.offset + len(pieces) + 1].astype(np.int64)
+        sizes = np.where(whole == NONE, np.diff(starts), 0)
+        found = [(np.flatnonzero(sizes == 0), whole[sizes == 0][:, None])]
+        order = np.argsort(sizes, kind="stable")[len(found[0][0]) :]
+        for same in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
+            rows = TOGETHER // sizes[same[0]] + 1 if len(same) else 1
+            for some in np.split(same, range(rows, len(same), rows)):
+                if len(some):
+                    found += [(some[which], ids) for which, ids in self.merge(data[starts[some][:, None] + np.arange(sizes[some[0]])])]
+        counts = np.zeros(len(pieces), np.int64)
+        for which, ids in found:
+            counts[which] = ids.shape[1]
+        first = np.cumsum(counts) - counts
+        every = np.zeros(counts.sum(), np.int32)
+        for which, ids in found:
+            every[first[which][:, None] + np.arange(ids.shape[1])] = ids
+        return every, counts
+
+
+def _without(table: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The table with one value less in each row, that in column `at`."""
+    return table[np.arange(table.shape[1]) != at[:, None]].reshape(len(table), -1)
 
 
 def _groups(ends: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
@@ -146,7 +172,7 @@ def encode_bytes(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
     """Two columns: `row`, a struct of the kept columns (by default all), and `ids`, the text's
     token ids as an array, the same as the tiktoken library gives without special tokens. A
     null or empty text has no ids."""
-    apart = _never_joined(ranks)
+    apart, merges = _never_joined(ranks), Merges(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,31 +184,19 @@ def encode_bytes(docs: DataFrame, ranks: dict[bytes, int], text_col: str = "text
                 starts = np.flatnonzero(starts[:-1])
                 ends = np.append(starts, len(data)).astype(np.int32)
                 pieces = pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(data)]).dictionary_encode()
-                first = np.searchsorted(starts, offsets)
-                texts = pa.array([p.decode("latin-1") for p in pieces.dictionary.to_pylist()], pa.string())
-                columns = [block.column("row"), texts, pieces.indices, pa.array(np.diff(first), pa.int32())]
-                yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays([0, len(c)], c) for c in columns], names=["rows", "pieces", "places", "counts"])
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                rows, places, counts, known = (batch.column(c)[i].values for c in ("rows", "places", "counts", "known"))
-                ids, ends = known.flatten().to_numpy(), np.append(0, np.cumsum(known.value_lengths().to_numpy()))
-                places, ends_of_text = places.to_numpy(), np.append(0, np.cumsum(counts.to_numpy()))
-                lengths = np.diff(ends)[places]
-                at = np.append(0, np.cumsum(lengths))
-                found = ids[np.repeat(ends[places] - at[:-1], lengths) + np.arange(at[-1])]
+                ids, counts = merges.encode(pieces.dictionary)
+                places, ends = pieces.indices.to_numpy(), np.cumsum(counts)
+                at = np.append(0, np.cumsum(counts[places]))  # where each piece's ids begin
+                ends_of_text = np.searchsorted(starts, offsets)
                 for a, b in _groups(at[ends_of_text], GROUP):
-                    first, last = at[ends_of_text[[a, b]]]
-                    yield pa.record_batch([rows[a:b], list_array(found[first:last], np.diff(at[ends_of_text[a : b + 1]]), pa.int32())], names=["row", "ids"])
+                    some = places[ends_of_text[a] : ends_of_text[b]]
+                    lengths = counts[some]
+                    first = (ends - counts)[some] - (np.cumsum(lengths) - lengths)
+                    found = ids[np.repeat(first, lengths) + np.arange(lengths.sum())]
+                    yield pa.record_batch([block.column("row")[a:b], list_array(found, np.diff(at[ends_of_text[a : b + 1]]), pa.int32())], names=["row", "ids"])
 
     source = docs.select(F.struct(*[named(c) for c in keep or docs.columns]).alias("row"), named(text_col).cast("string").alias("text"))
-    made = T.StructType.fromDDL("pieces array<string>, places array<int>, counts array<int>")
-    cut = source.mapInArrow(run, T.StructType([T.StructField("rows", T.ArrayType(source.schema["row"].dataType)), *made]))
-    table = {token.decode("latin-1"): n for token, n in ranks.items()}
-    known = _with_ranks(table, lambda rank: F.transform("pieces", lambda p: _merged(p, rank)))
-    schema = T.StructType([source.schema["row"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return cut.select("rows", "places", "counts", known.alias("known")).mapInArrow(gather, schema)
+    return source.mapInArrow(run, T.StructType([source.schema["row"], T.StructField("ids", T.ArrayType(T.IntegerType()))]))
 
 
 def latin_bytes(ids: Column, texts: list[str]) -> Column:

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,6 +34,21 @@ def test_byte_pairs_equal_the_library_and_decode(documents, tokenizer):
     assert byte_pairs.encode_bytes(docs.limit(0), ranks).count() == 0
 
 
+def test_many_different_words_are_joined_in_few_array_steps(tokenizer):
+    """The words are made up."""
+    ranks = byte_pairs.read_ranks(tokenizer("byte_bpe_50k.tiktoken"))
+    draw = random.Random(2)
+    words = ["".join(draw.choices("etaoinshrdlu", k=draw.randint(2, 14))).encode() for _ in range(100_000)]
+    merges, steps = byte_pairs.Merges(ranks), []
+    find = merges.find
+    merges.find = lambda *tokens: steps.append(1) or find(*tokens)
+    ids, counts = merges.encode(pa.array(words, pa.binary()))
+    assert len(steps) < 500
+    tokens = {rank: token for token, rank in ranks.items()}
+    ends = np.cumsum(counts)
+    assert all(b"".join(tokens[i] for i in ids[end - n : end]) == word for word, n, end in zip(words, counts, ends))
+
+
 def plain_runs(words: list[str]) -> list[tuple[int, int, int]]:
     """(start, length, period) of every run, by comparing words one by one."""
     found: dict[tuple[int, int], int] = {}
