@@ -48,7 +48,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def learned_quality(docs: DataFrame, folder: str) -> quality.AttentionModel:
     labels = read_table(docs.sparkSession, folder, "labels").select("doc_id", "quality")
-    return quality.learn_quality(docs.select("doc_id", "text").where(~held_out()).join(labels, "doc_id"))
+    return quality.learn_quality(docs.where(~held_out()), labels=labels)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -122,29 +122,44 @@ class AttentionModel:
         return {"We": x.T @ dh, "be": dh.sum(0), "V": h.T @ dv, "U": h.T @ du, "w": (v * u).T @ de, "t": z.T @ d, "c": d.sum(keepdims=True)}
 
 
+def _learning_rows(docs: DataFrame, labels: DataFrame | None, text_col: str, label_col: str, id_col: str, longest: int) -> DataFrame:
+    """(turn, label) of every row that can be learned from. Texts stay behind: only hashes of
+    them meet the labels."""
+    turn = F.xxhash64(named(id_col).cast("string"), named(text_col)).alias("turn")
+    short = docs.where(F.length(named(text_col)) <= longest)
+    if labels is None:
+        rows = short.select(turn, named(label_col).cast("int").alias("label"))
+    else:
+        marks = labels.select(named(id_col).alias("id"), named(label_col).cast("int").alias("label"))
+        rows = short.select(named(id_col).alias("id"), turn).join(marks.where(F.col("label").isin(0, 1)), "id").select("turn", "label")
+    return rows.where(F.col("label").isin(0, 1))
+
+
 def learn_quality(
-    labelled: DataFrame, text_col: str = "text", label_col: str = "quality", id_col: str = "doc_id",
-    max_documents: int = 6000, longest: int = 50_000,
+    docs: DataFrame, text_col: str = "text", label_col: str = "quality", id_col: str = "doc_id",
+    max_documents: int = 6000, longest: int = 50_000, labels: DataFrame | None = None,
 ) -> AttentionModel:
     """Fit the model on every passage of at most max_documents labelled rows, chosen by a hash
     of id and text. Rows without a text or a label, and texts of over `longest` characters, are
-    left out. Without any row left, every text scores 0.5."""
-    rows = labelled.select(named(id_col).cast("string").alias("id"), named(text_col).alias("text"), named(label_col).cast("int").alias("label"))
-    rows = rows.where((F.length("text") <= longest) & F.col("label").isin(0, 1))
-    chosen = rows.orderBy(F.xxhash64("id", "text"), "text", "label").limit(max_documents)
+    left out. Without any row left, every text scores 0.5. The labels may be in a table of their
+    own, `labels`, with the same id column."""
+    chosen = _learning_rows(docs, labels, text_col, label_col, id_col, longest).orderBy("turn", "label").limit(max_documents).toArrow()
+    if not len(chosen):
+        return AttentionModel().without_opinion()
+    turns = docs.sparkSession.createDataFrame(chosen.select(["turn"]).group_by("turn").aggregate([]))
+    texts = docs.select(F.xxhash64(named(id_col).cast("string"), named(text_col)).alias("turn"), named(text_col).alias("text"))
+    texts = texts.where(F.length("text") <= longest).join(F.broadcast(turns), "turn", "left_semi").dropDuplicates(["turn"])
     kind = T.StructType([T.StructField("features", T.ArrayType(T.FloatType()))])
 
     def make(texts: pa.Array) -> list[pa.Array]:
         features, counts = encode_passages(*text_bytes(texts))
         return [list_array(features.ravel(), counts * SIZE, pa.float32())]
 
-    found = map_texts(chosen.withColumn("turn", F.xxhash64("id", "text")), F.col("text"), make, kind, ["turn", "label"]).toArrow()
-    if not len(found):
-        return AttentionModel().without_opinion()
-    row, features = found.column("row").combine_chunks(), found.column("made").combine_chunks().field("features")
-    order = np.argsort(row.field("turn").to_numpy(), kind="stable")
-    bags = [features[int(i)].values.to_numpy().reshape(-1, SIZE) for i in order]
-    return AttentionModel().fit(bags, row.field("label").to_numpy(zero_copy_only=False)[order].astype(float))
+    found = map_texts(texts, F.col("text"), make, kind, ["turn"]).toArrow()
+    features = found.column("made").combine_chunks().field("features")
+    place = {turn: i for i, turn in enumerate(found.column("row").combine_chunks().field("turn").to_pylist())}
+    bags = [features[place[turn]].values.to_numpy().reshape(-1, SIZE) for turn in chosen.column("turn").to_pylist()]
+    return AttentionModel().fit(bags, chosen.column("label").to_numpy().astype(float))
 
 
 def score_quality(docs: DataFrame, model: AttentionModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:

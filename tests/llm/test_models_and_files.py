@@ -92,6 +92,19 @@ def test_quality_finds_the_bad_passage(spark):
     assert found[900] == found[901] and 0 <= found[900] <= 1
 
 
+def test_quality_labels_of_their_own_meet_no_texts(spark):
+    """The texts are made up."""
+    rows = [(i % 50, f"text {i % 60} " * (i % 7 + 1), i % 3 % 2) for i in range(90)]
+    docs = spark.createDataFrame([(i, text) for i, text, _ in rows] + [(None, "no id"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, label) for i, _, label in rows] + [(4, None), (None, 1)], "doc_id long, quality int")
+    alone, joined = quality.learn_quality(docs, labels=labels, max_documents=100), quality.learn_quality(docs.join(labels, "doc_id"), max_documents=100)
+    assert all(np.array_equal(alone.p[k], joined.p[k]) for k in joined.p)
+    plan = quality._learning_rows(docs, labels, "text", "quality", "doc_id", 100)._jdf.queryExecution().optimizedPlan()
+    while plan.nodeName() != "Join":
+        plan = plan.children().head()
+    assert "text" not in [plan.output().apply(i).name() for i in range(plan.output().size())]
+
+
 def test_quality_without_labels_has_no_opinion(spark):
     docs = spark.createDataFrame([(1, "a text", None), (2, None, 1)], "doc_id long, text string, quality int")
     model = quality.learn_quality(docs)
