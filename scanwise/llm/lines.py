@@ -4,28 +4,33 @@ Lines that differ by at most a few byte edits are found by segments: a line cut
 segment more than the edits allowed keeps at least one of them unchanged in every line
 within reach. Each line is indexed by its segments and length, and looked up by those of
 its substrings that could be a segment of a line of each possible length. Lines that meet
-are compared with a banded bit-parallel edit distance, unless the parities of their byte counts
-already tell them apart, as they do for most lines that merely begin or end alike. Of each group of linked lines the
-first occurrence stays.
+are compared with a banded bit-parallel edit distance, unless the parities of how often they hold
+each byte and each three bytes in a row already tell them apart, as they do for most lines that
+merely begin or end alike or are copies with more edits. Of each group of linked lines the first
+occurrence stays.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanwise.functions.components import connected_components
-from scanwise.llm.common import blocks, keep_links, named, stored, text_bytes
+from scanwise.llm.common import blocks, keep_links, list_array, named, stored, text_bytes
 from scanwise.llm.shingles import BASE, INVERSE, _powers, mixed
 
 BYTES = np.random.default_rng(5).integers(0, 1 << 64, 256, np.uint64)
 #: One of 64 bits for each byte. Over a whole line they give the parity of 64 counts, of which
 #: an edit changes at most two.
 PARITIES = np.uint64(1) << (np.arange(256, dtype=np.uint64) % np.uint64(64))
+#: Numbers of 64 bits for the parities of three bytes in a row, of which an edit changes at most six.
+TRIPLES = 4
 
 
 class Lines:
@@ -57,9 +62,17 @@ class Lines:
         return signs[self.ends] > signs[self.starts]
 
     def parities(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each line, which must have two bytes or more, 1 + TRIPLES numbers in a row."""
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.bitwise_xor.accumulate(PARITIES[self.data], out=sums[1:])
-        return sums[starts] ^ sums[ends]
+        found = [sums[starts] ^ sums[ends]]
+        data = np.append(self.data, [0, 0]).astype(np.uint64)
+        cells = mixed(data[:-2] << np.uint64(16) | data[1:-1] << np.uint64(8) | data[2:]) % np.uint64(64 * TRIPLES)
+        bits = np.uint64(1) << cells % np.uint64(64)
+        for i in range(TRIPLES):
+            np.bitwise_xor.accumulate(np.where(cells >> np.uint64(6) == i, bits, np.uint64(0)), out=sums[1:])
+            found.append(sums[starts] ^ sums[ends - 2])
+        return np.stack(found, 1)
 
 
 def segment_keys(lines: Lines, starts: np.ndarray, ends: np.ndarray, edits: int) -> Iterator[tuple[np.ndarray, np.ndarray, bool]]:
@@ -119,6 +132,12 @@ def within_edits(a: list[bytes], b: list[bytes], edits: int) -> np.ndarray:
     return result <= edits
 
 
+def _may_be_near(edits: int) -> Column:
+    """Whether parities leave it open that the lines a and b are at most `edits` edits apart."""
+    differ = [F.bit_count(F.col("a.parities")[i].bitwiseXOR(F.col("b.parities")[i])) for i in range(1 + TRIPLES)]
+    return (differ[0] <= 2 * edits) & (reduce(add, differ[1:]) <= 6 * edits)
+
+
 def _passes(texts: DataFrame, least: int, edits: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Three tables: where each line occurs, short blank ones left out, and the keys and the text
     of those of at least `least` bytes. A line is named by a hash."""
@@ -153,13 +172,14 @@ def _passes(texts: DataFrame, least: int, edits: int) -> tuple[DataFrame, DataFr
             starts, ends = lines.starts[long][first], lines.ends[long][first]
             data, parities = lines.data.tobytes(), lines.parities(starts, ends).view(np.int64)
             parts = pa.array([data[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
-            yield pa.record_batch([pa.array(names), parts, pa.array(parities)], names=["line", "content", "parities"])
+            parities = list_array(parities.ravel(), np.full(len(names), 1 + TRIPLES), pa.int64())
+            yield pa.record_batch([pa.array(names), parts, parities], names=["line", "content", "parities"])
 
     kind = texts.schema["id"].dataType.simpleString()
     return (
         texts.mapInArrow(places, f"id {kind}, mark long, number int, line long"),
         texts.select("text").mapInArrow(keys, "key long, line long, own boolean"),
-        texts.select("text").mapInArrow(contents, "line long, content binary, parities long"),
+        texts.select("text").mapInArrow(contents, "line long, content binary, parities array<long>"),
     )
 
 
@@ -207,8 +227,7 @@ def find_repeated_lines(
     grouped = grouped.join(mixed_keys.select("key"), "key").join(contents.select("line", "parities"), "line")
     grouped = stored(grouped, "open-segments")
     a, b = grouped.alias("a"), grouped.where("own").alias("b")
-    alike = F.bit_count(F.col("a.parities").bitwiseXOR(F.col("b.parities"))) <= 2 * edits
-    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & alike)
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component")) & _may_be_near(edits))
     pairs = pairs.select(*pair("a.line", "b.line")).distinct().join(led, ["a", "b"], "left_anti")
     groups = connected_components(links.union(_linked(pairs, contents, edits)), keep_links).withColumnRenamed("node", "line")
 

@@ -6,12 +6,14 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from scanwise.functions.components import connected_components
 from scanwise.llm.contamination import find_contamination
-from scanwise.llm.lines import drop_repeated_lines, find_repeated_lines, within_edits
+from scanwise.llm.lines import Lines, _may_be_near, drop_repeated_lines, find_repeated_lines, within_edits
 from scanwise.llm.near_duplicates import group_near_duplicates
 from scanwise.llm.repeats import find_repeated_bytes
 
@@ -153,6 +155,28 @@ def test_repeated_lines_match_brute_force(documents):
     assert {r.doc_id: r.repeated for r in found.collect()} == expected
 
 
+def test_parities_rule_out_copies_with_more_edits_and_no_near_ones(spark):
+    """The lines are made up: copies of one line with a few replaced, left out or added bytes."""
+    draw, rows = random.Random(4), []
+    base = " ".join(draw.choices(WORDS, k=60)).encode()
+    for edits in [0, 1, 2] * 100 + [8] * 100:
+        line = bytearray(base)
+        for _ in range(edits):
+            at = draw.randrange(len(line))
+            line[at : at + draw.randint(0, 1)] = draw.choice([b"", b"e", b"n", b"t"])
+        rows.append((edits, bytes(line)))
+    data = b"\n".join(line for _, line in [(0, base), *rows])
+    ends = np.cumsum([len(base) + 1, *(len(line) + 1 for _, line in rows)]) - 1
+    lines = Lines(pa.array(["a"]))
+    lines.data = np.frombuffer(data, np.uint8)
+    found = lines.parities(np.append(0, ends[:-1] + 1), ends).view(np.int64).tolist()
+    pairs = spark.createDataFrame([(n, found[0], other) for (n, _), other in zip(rows, found[1:])], "n int, a array<long>, b array<long>")
+    pairs = pairs.select("n", F.struct(F.col("a").alias("parities")).alias("a"), F.struct(F.col("b").alias("parities")).alias("b"))
+    may = [(r.n, r.may) for r in pairs.select("n", _may_be_near(2).alias("may")).collect()]
+    assert all(near for n, near in may if n <= 2)
+    assert sum(near for n, near in may if n == 8) < 10
+
+
 def test_short_lines_go_only_if_they_are_exact_copies(documents):
     docs = documents((1, "All rights reserved.\n\n \nx"), (2, "a\n\n \nAll rights reserved."), (3, "All rights reserved!\nx"))
     assert {r.doc_id: r.repeated for r in find_repeated_lines(docs).collect()} == {1: [], 2: [3], 3: [1]}
