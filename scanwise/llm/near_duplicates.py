@@ -6,10 +6,12 @@ prefix is then lengthened by one or two shingles, and in turn a candidate must s
 three of them before the sets are compared. How far to go is decided for each document by
 the estimated number of candidates.
 
-Documents with equal sets are one node from the start. Groups of thousands of near copies
-are not compared pair by pair: every node is first compared with two leaders, the same for
-nearly all of a group, which joins most of it, and only nodes still in different groups meet after that.
-Sizes and signatures rule out most unlike pairs, so few documents' whole sets are ever shuffled.
+Documents with equal sets are one node from the start. Near copies share many shingles that much
+the same nodes have; such shingles are put together in one list, so that a pair meets once or a few
+times and not at every shingle. Groups of thousands of near copies are not compared pair by pair:
+every node is first compared with a few leaders of its lists, which joins nearly all of a group, and
+only nodes still in different groups meet after that. Sizes, signatures and the places of shared
+shingles rule out most unlike pairs, so few documents' whole sets are ever shuffled.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ MOST = (1 << 20) - 1  # where counters stop
 SIGNATURE = 8  # 64-bit numbers that tell most unlike sets apart
 WIDE, LARGE = 128, 800  # the same for sets of at least LARGE shingles
 DEEPEST = 3  # most shared prefix shingles that are asked for
+ORDERS = 8  # in which lists choose their leaders: a group of near copies has up to twice as many
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -87,20 +90,20 @@ def _frequencies(summaries: DataFrame) -> np.ndarray:
     parts = summaries.where("chunk is not null").select("chunk", "counts").mapInArrow(add, "chunk int, counts binary")
     parts = parts.repartition(CHUNKS // 8, "chunk").mapInArrow(add, "chunk int, counts binary")
     total = np.zeros((CHUNKS, CELLS // CHUNKS), np.int32)
-    for row in parts.toLocalIterator():
+    for row in parts.collect():  # one row for each chunk
         total[row.chunk] += _unpacked(row.counts)
     return np.minimum(total.ravel(), MOST)
 
 
 def _prefixes(texts: DataFrame, frequencies: DataFrame, width: int, percent: int) -> DataFrame:
-    """(token, node, n, depth, level): the rarest shingles of each document. depth is how many
-    a candidate must share; level is the least depth whose prefix has this shingle."""
+    """(token, node, depth, place): the rarest shingles of each document. depth is how many a
+    candidate must share; place counts the document's rarer shingles."""
     table = texts.sparkSession.sparkContext.broadcast(frequencies)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch, "text"):
-                tokens, nodes, depths, levels = [], [], [], []
+                tokens, nodes, depths, places = [], [], [], []
                 for found in shingle_sets(block.column("text"), width):
                     if not len(found):
                         continue
@@ -118,12 +121,12 @@ def _prefixes(texts: DataFrame, frequencies: DataFrame, width: int, percent: int
                     tokens.append(found[first[:count]])
                     nodes.append(np.full(count, _set_id(found)))
                     depths.append(np.full(count, depth, np.int8))
-                    levels.append(np.maximum(np.arange(count) - base + 2, 1).astype(np.int8))
+                    places.append(np.arange(count, dtype=np.int32))
                 if tokens:
-                    arrays = [np.concatenate(tokens).view(np.int64), *map(np.concatenate, (nodes, depths, levels))]
-                    yield pa.record_batch([pa.array(a) for a in arrays], names=["token", "node", "depth", "level"])
+                    arrays = [np.concatenate(tokens).view(np.int64), *map(np.concatenate, (nodes, depths, places))]
+                    yield pa.record_batch([pa.array(a) for a in arrays], names=["token", "node", "depth", "place"])
 
-    return texts.mapInArrow(run, "token long, node long, depth byte, level byte")
+    return texts.mapInArrow(run, "token long, node long, depth byte, place int")
 
 
 def _parities(shingles: np.ndarray, size: int) -> np.ndarray:
@@ -147,6 +150,33 @@ def _large_may_be_similar(percent: int) -> Column:
     return F.coalesce(differ * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent), F.lit(True))
 
 
+def _early_enough(percent: int, depth: Column) -> Column:
+    """Whether a and b can be similar enough if a shingle at these places is among the first
+    `depth` that they share: all others they share come later in both."""
+    left = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")) - 1 + depth
+    return (F.col("a.n") + F.col("b.n")) * percent <= left * (100 + percent)
+
+
+def _lists(tokens: DataFrame) -> DataFrame:
+    """(list, node, depth, place, shared): the nodes that have a shingle in common with others.
+    Shingles whose nodes have the same ends in two orders are one list, of which `shared` counts
+    a node's shingles and `place` is the first. So no pair that shares enough shingles is missed."""
+    ends = tokens.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
+    shared = stored(tokens.join(ends, "token").distinct(), "shared-shingles")
+    other = F.xxhash64("node")
+    lists = shared.groupBy("token").agg(F.xxhash64(F.first("low"), F.first("high"), F.min(other), F.max(other)).alias("list"))
+    return shared.join(lists, "token").groupBy("list", "node").agg(F.min("depth").alias("depth"), F.min("place").alias("place"), F.count("*").alias("shared"))
+
+
+def _led(lists: DataFrame) -> DataFrame:
+    """Pairs (a, b) of each node with the first and the last node of its lists, in one of a few orders."""
+    turned = F.xxhash64(F.col("list") % ORDERS)
+    order = F.col("node").bitwiseXOR(turned)
+    ends = lists.groupBy("list").agg(F.min(order).alias("low"), F.max(order).alias("high"))
+    met = lists.select("list", "node").join(ends, "list").select("node", F.explode(F.array(F.col("low").bitwiseXOR(turned), F.col("high").bitwiseXOR(turned))).alias("leader"))
+    return met.where("node <> leader").select(F.least("node", "leader").alias("a"), F.greatest("node", "leader").alias("b")).distinct()
+
+
 def _sets(texts: DataFrame, width: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -190,22 +220,18 @@ def group_near_duplicates(
     marks = stored(documents.where("n > 0").drop("chunk", "counts").dropDuplicates(["node"]), "shingle-signatures")
     tokens = stored(_prefixes(texts, _frequencies(summaries), width, percent), "shingle-prefixes")
 
-    leaders = tokens.groupBy("token").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low <> high")
-    shared = stored(tokens.join(leaders, "token").distinct(), "shared-shingles")
-    ends = shared.groupBy("node").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    meets = lambda leader: ends.where(F.col("node") != F.col(leader)).select(F.least("node", leader).alias("a"), F.greatest("node", leader).alias("b"))
-    led = meets("low").union(meets("high")).distinct()
-    groups = connected_components(_linked(led, marks, texts, width, percent), keep_links)
-
-    placed = shared.drop("low", "high").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_tokens = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    placed = placed.join(open_tokens.select("token"), "token").join(marks.select("node", "n", "parities"), "node")
-    placed = stored(placed, "open-shingles")
+    lists = stored(_lists(tokens), "shingle-lists")
+    groups = connected_components(_linked(_led(lists), marks, texts, width, percent), keep_links)
+
+    placed = lists.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    open_lists = placed.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    placed = placed.join(open_lists.select("list"), "list").join(marks.select("node", "n", "parities"), "node")
+    placed = stored(placed, "open-lists")
     a, b = placed.alias("a"), placed.alias("b")
     depth = F.least("a.depth", "b.depth")
-    met = (F.col("a.token") == F.col("b.token")) & (F.col("a.component") < F.col("b.component"))
-    pairs = a.join(b, met & (F.greatest("a.level", "b.level") <= depth) & _may_be_similar(percent)).groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
-    pairs = pairs.agg(F.count("*").alias("met"), F.min(depth).alias("depth")).where("met >= depth").select("a", "b")
+    met = (F.col("a.list") == F.col("b.list")) & (F.col("a.component") < F.col("b.component"))
+    pairs = a.join(b, met & _early_enough(percent, depth) & _may_be_similar(percent)).groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    pairs = pairs.agg(F.sum(F.least("a.shared", "b.shared")).alias("met"), F.min(depth).alias("depth")).where("met >= depth").select("a", "b")
     links = groups.toDF("a", "b").union(_linked(pairs, marks, texts, width, percent))
 
     groups = connected_components(links, keep_links)

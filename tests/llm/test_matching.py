@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from scanwise.functions.components import connected_components
+from scanwise.llm import near_duplicates
+from scanwise.llm.common import stored
 from scanwise.llm.contamination import find_contamination
 from scanwise.llm.lines import Lines, _may_be_near, drop_repeated_lines, find_repeated_lines, within_edits
 from scanwise.llm.near_duplicates import group_near_duplicates
@@ -70,6 +72,29 @@ def test_near_duplicates_match_brute_force(documents):
     assert found == {i: (len(sets[i]), groups[i]) for i in sets}
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(documents, monkeypatch):
+    """Copies with two words changed are linked only if changes lie close together, so no copy
+    is linked with most others."""
+    draw, sets, rows, compared = random.Random(4), {}, [], []
+    for i in range(400):
+        words = [f"w{k}" for k in range(150)]
+        for k in draw.sample(range(150), 2):
+            words[k] = f"other{i}"
+        rows.append((i, " ".join(words)))
+        sets[i] = {tuple(words[k : k + 5]) for k in range(146)}
+    links = [(a, b) for a, b in combinations(sets, 2) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+
+    def counted(df, name):
+        made = stored(df, name)
+        compared.append(made.count() if name == "candidate-pairs" else 0)
+        return made
+
+    monkeypatch.setattr(near_duplicates, "stored", counted)
+    found = {r.doc_id: r.component_id for r in group_near_duplicates(documents(*rows)).collect()}
+    assert found == leaders(sets, links)
+    assert sum(compared) < len(links) / 2
+
+
 def test_long_near_copies_are_linked_and_half_copies_are_not(documents):
     words = [f"w{i}" for i in range(2000)]
     near = [*words[:1000], "other", *words[1001:]]
