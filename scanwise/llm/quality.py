@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scanwise.llm.common import list_array, map_texts, named, text_bytes
+from scanwise.llm.common import map_texts, named, text_bytes
 
 PASSAGE = 2000  # bytes
 KINDS = 20
@@ -92,10 +92,11 @@ class AttentionModel:
         return self._forward((features - self.mean) / self.scale, first, np.repeat(np.arange(len(counts)), counts))[-1]
 
     def fit(self, bags: list[np.ndarray], labels: np.ndarray, epochs: int = 25, batch: int = 128, rate: float = 0.003, decay: float = 1e-3) -> AttentionModel:
-        """Adam on the log loss; both labels weigh alike in sum, however rare one is."""
-        every = np.concatenate(bags)
-        self.mean, self.scale = every.mean(0), every.std(0) + 0.02
-        bags = [(b - self.mean) / self.scale for b in bags]
+        """Adam on the log loss; both labels weigh alike in sum, however rare one is. The bags are
+        scaled batch by batch, and measured a few columns at a time, as copies of all take much memory."""
+        for i in range(0, SIZE, 32):
+            some = np.concatenate([b[:, i : i + 32] for b in bags])
+            self.mean[i : i + 32], self.scale[i : i + 32] = some.mean(0), some.std(0) + 0.02
         weights = np.where(labels > 0.5, 0.5 / max(labels.mean(), 1e-9), 0.5 / max(1 - labels.mean(), 1e-9))
         draw, m, s, step = np.random.default_rng(1), {}, {}, 0
         for _ in range(epochs):
@@ -104,7 +105,7 @@ class AttentionModel:
                 counts = np.array([len(bags[i]) for i in some])
                 first, owner = np.concatenate([[0], np.cumsum(counts)[:-1]]), np.repeat(np.arange(len(some)), counts)
                 step += 1
-                for k, g in self._gradients(np.concatenate([bags[i] for i in some]), first, owner, labels[some], weights[some]).items():
+                for k, g in self._gradients((np.concatenate([bags[i] for i in some]) - self.mean) / self.scale, first, owner, labels[some], weights[some]).items():
                     g = g + decay * self.p[k]
                     m[k], s[k] = 0.9 * m.get(k, 0) + 0.1 * g, 0.999 * s.get(k, 0) + 0.001 * g * g
                     self.p[k] -= rate * (m[k] / (1 - 0.9**step)) / (np.sqrt(s[k] / (1 - 0.999**step)) + 1e-8)
@@ -149,16 +150,16 @@ def learn_quality(
     turns = docs.sparkSession.createDataFrame(chosen.select(["turn"]).group_by("turn").aggregate([]))
     texts = docs.select(F.xxhash64(named(id_col).cast("string"), named(text_col)).alias("turn"), named(text_col).alias("text"))
     texts = texts.where(F.length("text") <= longest).join(F.broadcast(turns), "turn", "left_semi").dropDuplicates(["turn"])
-    kind = T.StructType([T.StructField("features", T.ArrayType(T.FloatType()))])
+    kind = T.StructType([T.StructField("features", T.BinaryType())])  # packed: most are zero
 
     def make(texts: pa.Array) -> list[pa.Array]:
         features, counts = encode_passages(*text_bytes(texts))
-        return [list_array(features.ravel(), counts * SIZE, pa.float32())]
+        return [pa.array([zlib.compress(some.tobytes(), 1) for some in np.split(features, np.cumsum(counts)[:-1])], pa.binary())]
 
     found = map_texts(texts, F.col("text"), make, kind, ["turn"]).toArrow()
-    features = found.column("made").combine_chunks().field("features")
-    place = {turn: i for i, turn in enumerate(found.column("row").combine_chunks().field("turn").to_pylist())}
-    bags = [features[place[turn]].values.to_numpy().reshape(-1, SIZE) for turn in chosen.column("turn").to_pylist()]
+    rows = zip(found.column("row"), found.column("made"))
+    by_turn = {row["turn"].as_py(): np.frombuffer(zlib.decompress(made["features"].as_py()), np.float32).reshape(-1, SIZE) for row, made in rows}
+    bags = [by_turn[turn] for turn in chosen.column("turn").to_pylist()]
     return AttentionModel().fit(bags, chosen.column("label").to_numpy().astype(float))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -111,6 +112,16 @@ def test_quality_without_labels_has_no_opinion(spark):
     assert {r.score for r in quality.score_quality(docs, model).select("made.score").collect()} == {0.5}
 
 
+def test_learning_quality_copies_no_more_than_a_part_of_the_passages():
+    draw = np.random.default_rng(2)
+    bags = [draw.random((20, quality.SIZE), np.float32) for _ in range(1000)]
+    tracemalloc.start()
+    quality.AttentionModel().fit(bags, np.arange(1000) % 2.0, epochs=1, batch=10)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < sum(b.nbytes for b in bags) / 2
+
+
 def test_quality_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
     model, x, y = quality.AttentionModel(), draw.normal(size=(7, quality.SIZE)), np.array([1.0, 0.0, 1.0])
